@@ -495,3 +495,36 @@ def top_doctors_by_revenue_job(spark, source_dir, as_of=None, k: int = 10):
 
 def as_of_value(as_of) -> datetime:
     return as_datetime(as_of)
+
+
+# -- approximate profiles ----------------------------------------------------------
+
+def approx_distinct_patients_by_doctor(bono_consulta: DataFrame) -> DataFrame:
+    """Estimated distinct patients per doctor over every stored row."""
+    from cuadra.operators.sketches import approx_distinct
+
+    return bono_consulta.groupBy("rut_med").agg(
+        approx_distinct("pac_run").cast("bigint").alias("pacientes_aprox"),
+        F.count(F.lit(1)).alias("filas"),
+    )
+
+
+def approx_distinct_patients_by_doctor_job(spark, source_dir):
+    return approx_distinct_patients_by_doctor(Tables(spark, source_dir).bono_consulta)
+
+
+def approx_cost_quantiles_by_specialty(vouchers: DataFrame) -> DataFrame:
+    """Estimated median and 90th percentile of cost per specialty."""
+    from cuadra.operators.sketches import approx_quantiles
+
+    costed = vouchers.where(F.col("costo").isNotNull())
+    per_specialty = costed.groupBy("esp_id").agg(
+        F.count(F.lit(1)).alias("n"), approx_quantiles("costo", [0.5, 0.9]).alias("_q")
+    )
+    return per_specialty.select(
+        "esp_id", "n", F.col("_q")[0].cast("bigint").alias("mediana"), F.col("_q")[1].cast("bigint").alias("p90")
+    )
+
+
+def approx_cost_quantiles_by_specialty_job(spark, source_dir):
+    return approx_cost_quantiles_by_specialty(current_vouchers(Tables(spark, source_dir).bono_consulta))
