@@ -52,7 +52,9 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in columns])
         ).alias("r")
     )
-    return stacked.select(F.lit(table).alias("table_name"), "r.column_name", F.col("r.null_rows").cast("bigint"))
+    return stacked.select(
+        F.lit(table).alias("table_name"), "r.column_name", F.col("r.null_rows").cast("bigint").alias("null_rows")
+    )
 
 
 # -- capacity ------------------------------------------------------------------
