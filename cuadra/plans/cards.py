@@ -250,7 +250,7 @@ def append_numbered_batch(wh: Warehouse, table: str, rows: DataFrame, load_id: s
     if wh.has_load(table, load_id):
         return wh.read_load(table, load_id)
     current_max = None
-    if wh.exists(table):
+    if [other for other in wh.load_ids(table) if other != load_id]:
         current_max = wh.read_loads(table).where(F.col("carga") != load_id).agg(F.max("num_analisis")).first()[0]
     numbered = continue_numbering(rows, ascending_nulls_first(ANALYSIS_ORDER), "num_analisis", current_max)
     return wh.append_load(analysis_layout(numbered), table, load_id)

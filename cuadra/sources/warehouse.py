@@ -112,6 +112,10 @@ class Warehouse:
         )
         return self.read_load(name, load_id)
 
+    def load_ids(self, name: str) -> list[str]:
+        prefix = f"{LOAD_COLUMN}="
+        return [c[len(prefix):] for c in self._children(self.path(name)) if c.startswith(prefix)]
+
     def has_load(self, name: str, load_id: str) -> bool:
         return self._exists(f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
 
