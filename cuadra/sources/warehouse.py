@@ -139,6 +139,11 @@ class Warehouse:
                 found.append(int(match.group(1)))
         return sorted(found)
 
+    def snapshot_path(self, name: str) -> str | None:
+        """Path of the newest committed version, or None."""
+        versions = self._versions(name)
+        return f"{self.path(name)}/v={versions[-1]:08d}" if versions else None
+
     def read_snapshot(self, name: str) -> DataFrame | None:
         versions = self._versions(name)
         if not versions:
