@@ -206,31 +206,45 @@ def _rule_total(df: DataFrame, check: str, rule: str, count_col: str) -> DataFra
     )
 
 
+def row_rules() -> dict[str, list[tuple[str, str, "F.Column"]]]:
+    """Per table, every rule that judges a row on its own (not-null, domain,
+    range) as ``(check, rule, failing)``."""
+    rules: dict[str, list] = {}
+    for name, cols in REQUIRED.items():
+        for c in cols:
+            rules.setdefault(name, []).append(("check_not_null", f"{name}.{c}", F.col(c).isNull()))
+    for name, col, allowed in DOMAINS:
+        c = F.col(col)
+        rules.setdefault(name, []).append(("check_domain", f"{name}.{col}", c.isNotNull() & ~c.isin(*allowed)))
+    for rule, name, col, ok in RANGES:
+        c = F.col(col)
+        rules.setdefault(name, []).append(("check_range", rule, c.isNotNull() & ~ok(c)))
+    return rules
+
+
 def table_integrity_report(t: Tables) -> DataFrame:
     """Violating rows per rule for every not-null, key, reference, domain
-    and range rule, zero counts included."""
+    and range rule, zero counts included.
+
+    All row rules of a table are counted in one scan of it; keys are counted
+    with one aggregate per table, references with one per reference."""
     parts = []
-    for name, cols in REQUIRED.items():
-        counts = null_counts(t[name], name, cols)
-        parts.append(
-            counts.select(
-                F.lit("check_not_null").alias("check_name"),
-                F.concat_ws(".", "table_name", "column_name").alias("rule"),
-                F.col("null_rows").alias("violating_rows"),
-            )
-        )
+    for name, rules in row_rules().items():
+        counts = t[name].agg(*[F.count_if(failing).alias(f"r{i}") for i, (_, _, failing) in enumerate(rules)])
+        rows = F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.lit(rule).alias("rule"),
+                     F.col(f"r{i}").cast("bigint").alias("violating_rows"))
+            for i, (check, rule, _) in enumerate(rules)
+        ])
+        parts.append(counts.select(F.explode(rows).alias("x")).select("x.*"))
     for name, key in PRIMARY_KEYS.items():
-        parts.append(_rule_total(repeated_keys(t[name], name, key), "check_primary_key", name, "row_count"))
+        failing = failing_key_rows(t[name], key)
+        parts.append(failing.select(F.lit("check_primary_key").alias("check_name"), F.lit(name).alias("rule"),
+                                    F.col("failing_rows").alias("violating_rows")))
     for child, col, parent, pcol, lista in REFERENCES:
         ref = f"{child}.{col}"
         found = orphans(t[child], col, _parent_keys(t, parent, pcol, lista), ref)
         parts.append(_rule_total(found, "check_foreign_key", ref, "row_count"))
-    for name, col, allowed in DOMAINS:
-        found = outside_domain(t[name], name, col, allowed)
-        parts.append(_rule_total(found, "check_domain", f"{name}.{col}", "row_count"))
-    for rule, name, col, ok in RANGES:
-        found = out_of_range(t[name], rule, col, ok(F.col(col)))
-        parts.append(found.select(F.lit("check_range").alias("check_name"), "rule", F.col("failing_rows").alias("violating_rows")))
     return union_all(parts)
 
 
@@ -323,6 +337,7 @@ def validated_load_job(spark, source_dir, warehouse=None, load_id: str = "bono_c
     t = Tables(spark, source_dir)
     tagged = tag_voucher_rules(t.bono_consulta, t.paciente, t.medico, t.catalogo)
     clean = tagged.where(F.size("reglas_fallidas") == 0).drop("reglas_fallidas")
-    wh.append_load(clean, "bono_validado", load_id)
-    wh.append_load(tagged.where(F.size("reglas_fallidas") > 0), "bono_rechazado", load_id)
-    return tagged
+    admitted = wh.append_load(clean, "bono_validado", load_id)
+    rejected = wh.append_load(tagged.where(F.size("reglas_fallidas") > 0), "bono_rechazado", load_id)
+    no_rules = F.array().cast("array<string>").alias("reglas_fallidas")
+    return admitted.select("*", no_rules).unionByName(rejected)

@@ -54,7 +54,7 @@ def unpaid_pipeline() -> Pipeline:
                             outputCols=[f"{c}_v" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_v" for c in CATEGORICAL_FEATURES],
                                 outputCol="features")
-    trees = GBTClassifier(labelCol="impago", featuresCol="features", maxIter=40, maxDepth=5, seed=7)
+    trees = GBTClassifier(labelCol="impago", featuresCol="features", maxIter=20, maxDepth=3, seed=7)
     return Pipeline(stages=[*indexers, encoder, assembler, trees])
 
 
