@@ -5,10 +5,16 @@ task. Instead the rows are range-partitioned on the full sort key (Spark
 samples the key to pick the bounds, so even a key value that holds a third
 of the rows is split by the trailing sort columns), sorted within each
 partition, and tagged with their position inside the partition. A second
-pass over the same shuffle counts rows per partition; the running sum of
+pass over those tagged rows counts rows per partition; the running sum of
 those counts (one row per partition, so its size is bounded by the
 partition count) is broadcast back as each partition's offset.
 
+The tagged rows are checkpointed (reliably, to the session's checkpoint
+folder) before they are used twice. Both uses then read the same
+partitions: recomputing the range partitioning could sample different
+bounds (shuffle fetch order is not fixed) and shift rows between
+partitions, which would misalign positions and offsets.
+
 Callers must supply a total order: ties would be numbered arbitrarily.
 """
 
@@ -19,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadra.sources.warehouse import checkpoint_root
+
 _ROW_ID = "_row_id"
 _PART = "_part"
 _POS = "_pos"
@@ -45,6 +53,7 @@ def number_rows(
     input was split or partitioned.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *order)
@@ -52,6 +61,7 @@ def number_rows(
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_ROW_ID), 33))
         .withColumn(_POS, F.col(_ROW_ID).bitwiseAND(F.lit(_LOW_BITS)))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -86,7 +86,9 @@ def voucher_upsert_job(
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     incoming = batch if batch is not None else Tables(spark, source_dir).bono_consulta
     merged = merge_vouchers(wh.read_snapshot(CURRENT_VOUCHERS_TABLE), incoming)
-    return wh.write_snapshot(merged, CURRENT_VOUCHERS_TABLE)
+    # Files sorted by visit date carry tight min/max statistics, so the
+    # reports' period filters skip most row groups of the current table.
+    return wh.write_snapshot(merged.sortWithinPartitions("fecha_bono"), CURRENT_VOUCHERS_TABLE)
 
 
 # -- revenue by provider ---------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cuadra.functions import as_datetime, clock_minutes, ts_lit, year_range
 from cuadra.operators.dedup import current_vouchers, with_paid_flag
 from cuadra.sources.tables import Tables
-from cuadra.sources.warehouse import Warehouse
+from cuadra.sources.warehouse import Warehouse, checkpoint_root
 
 NUMERIC_FEATURES = ["costo_f", "costo_nulo", "minutos", "dias_registro", "edad_f", "mes", "dia_semana"]
 CATEGORICAL_FEATURES = ["esp_txt", "sistema_txt"]
@@ -65,7 +65,11 @@ def train_unpaid_model(vouchers, pagos, paciente, salud, year: int) -> PipelineM
     features = voucher_features(labelled, paciente, salud).join(
         labelled.select("id_bono", (~F.col("pagado")).cast("double").alias("impago")), "id_bono"
     )
-    return unpaid_pipeline().fit(features)
+    # The pipeline reads its input once per fitted stage and per boosting
+    # round; a reliable checkpoint keeps that from re-running the
+    # de-duplication and joins each time.
+    checkpoint_root(features.sparkSession)
+    return unpaid_pipeline().fit(features.checkpoint())
 
 
 def score_unpaid(model: PipelineModel, vouchers, paciente, salud, year: int) -> DataFrame:
