@@ -98,3 +98,9 @@ def month_start(d: Column | str) -> Column:
 
 def day_start(d: Column | str) -> Column:
     return F.date_trunc("day", col_(d)).cast("timestamp_ntz")
+
+
+def parse_day_month_year(text: Column | str, sep: str = "-") -> Column:
+    """Text ``D-M-YYYY`` (one or two digits for day and month) to a
+    zone-less timestamp at midnight; NULL when it does not parse."""
+    return F.try_to_timestamp(col_(text), F.lit(f"d{sep}M{sep}yyyy")).cast("timestamp_ntz")
