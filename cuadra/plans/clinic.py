@@ -530,3 +530,58 @@ def approx_cost_quantiles_by_specialty(vouchers: DataFrame) -> DataFrame:
 
 def approx_cost_quantiles_by_specialty_job(spark, source_dir):
     return approx_cost_quantiles_by_specialty(current_vouchers(Tables(spark, source_dir).bono_consulta))
+
+
+# -- collections and workload ---------------------------------------------------------
+
+def payment_delay_by_method(vouchers: DataFrame, pagos: DataFrame) -> DataFrame:
+    """Per visit month and coded method of the first payment: paid
+    vouchers, mean and largest days from visit to first payment, and how
+    many were paid within 30 days. Sizes collection follow-up."""
+    from cuadra.functions import elapsed_days
+    from cuadra.sources.lifecycle import payment_method_code
+
+    first = (
+        pagos.distinct()
+        .where(F.col("id_bono").isNotNull())
+        .groupBy("id_bono")
+        .agg(F.min(F.struct("fecha_pago", "id_pago", "medio_pago")).alias("_primero"))
+    )
+    rows = vouchers.select("id_bono", "fecha_bono").join(first, "id_bono")
+    dias = elapsed_days(F.col("_primero.fecha_pago"), F.col("fecha_bono"))
+    return rows.groupBy(
+        month_start("fecha_bono").alias("mes"),
+        payment_method_code(F.col("_primero.medio_pago")).alias("id_metodo_pago"),
+    ).agg(
+        F.count(F.lit(1)).alias("bonos_pagados"),
+        F.avg(dias).alias("dias_promedio"),
+        F.max(dias).alias("dias_max"),
+        F.count_if(dias <= 30).alias("pagados_30_dias"),
+    )
+
+
+def payment_delay_by_method_job(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return payment_delay_by_method(current_vouchers(t.bono_consulta), t.pagos)
+
+
+def doctor_workload_by_unit(vouchers: DataFrame, medico: DataFrame, catalogo: DataFrame) -> DataFrame:
+    """Per unit and visit month: doctors with vouchers, vouchers, distinct
+    patients and revenue. Vouchers of unknown doctors fall in unit NULL."""
+    doctors = medico.select("rut_med", "uni_id").dropDuplicates(["rut_med"])
+    rows = vouchers.join(doctors, "rut_med", "left")
+    per_unit = rows.groupBy("uni_id", month_start("fecha_bono").alias("mes")).agg(
+        F.count_distinct("rut_med").alias("medicos"),
+        F.count(F.lit(1)).alias("bonos"),
+        F.count_distinct("pac_run").alias("pacientes"),
+        F.sum("costo").alias("total"),
+    )
+    names = catalog_names(catalogo, "UNIDAD").withColumnRenamed("nombre", "unidad")
+    return per_unit.join(names, F.col("uni_id") == F.col("codigo"), "left").select(
+        "uni_id", "unidad", "mes", "medicos", "bonos", "pacientes", F.col("total").cast("bigint")
+    )
+
+
+def doctor_workload_by_unit_job(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return doctor_workload_by_unit(current_vouchers(t.bono_consulta), t.medico, t.catalogo)

@@ -164,3 +164,33 @@ SELECT CAST(k.puesto AS INTEGER) AS puesto, k.rut_med, m.apaterno, CAST(k.total
 FROM k CROSS JOIN g LEFT JOIN medico m ON m.rut_med = k.rut_med
 WHERE k.puesto <= 10
 """
+
+_METHOD = ("translate(upper(trim(p.medio_pago)), 'ÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛ', 'AEIOUAEIOUAEIOUAEIOU')")
+
+PAYMENT_DELAY_BY_METHOD_SQL = f"""
+WITH {CURRENT_VOUCHERS},
+first AS (SELECT * FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY id_bono ORDER BY fecha_pago ASC NULLS LAST, id_pago ASC NULLS LAST,
+                                   medio_pago ASC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM pagos WHERE id_bono IS NOT NULL) p) WHERE rn = 1),
+r AS (SELECT cv.fecha_bono,
+             CAST(CASE {_METHOD.replace('p.', 'f.')} WHEN 'EFECTIVO' THEN 1 WHEN 'DEBITO' THEN 2
+                  WHEN 'TARJETA CREDITO' THEN 3 END AS INTEGER) AS id_metodo_pago,
+             (epoch(f.fecha_pago) - epoch(cv.fecha_bono)) / 86400.0 AS dias
+      FROM cv JOIN first f ON f.id_bono = cv.id_bono)
+SELECT CAST(date_trunc('month', fecha_bono) AS TIMESTAMP) AS mes, id_metodo_pago,
+       CAST(count(*) AS BIGINT) AS bonos_pagados, avg(dias) AS dias_promedio, max(dias) AS dias_max,
+       CAST(count(*) FILTER (WHERE dias <= 30) AS BIGINT) AS pagados_30_dias
+FROM r GROUP BY 1, 2
+"""
+
+DOCTOR_WORKLOAD_BY_UNIT_SQL = f"""
+WITH {CURRENT_VOUCHERS},
+units AS (SELECT codigo, min(nombre) AS unidad FROM catalogo WHERE lista = 'UNIDAD' GROUP BY codigo),
+r AS (SELECT cv.*, m.uni_id FROM cv LEFT JOIN medico m ON m.rut_med = cv.rut_med),
+g AS (SELECT uni_id, date_trunc('month', fecha_bono) AS mes, count(DISTINCT rut_med) AS medicos, count(*) AS bonos,
+             count(DISTINCT pac_run) AS pacientes, sum(costo) AS total FROM r GROUP BY 1, 2)
+SELECT g.uni_id, u.unidad, CAST(g.mes AS TIMESTAMP) AS mes, CAST(medicos AS BIGINT) AS medicos,
+       CAST(bonos AS BIGINT) AS bonos, CAST(pacientes AS BIGINT) AS pacientes, CAST(total AS BIGINT) AS total
+FROM g LEFT JOIN units u ON u.codigo = g.uni_id
+"""

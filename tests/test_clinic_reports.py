@@ -19,6 +19,8 @@ CASES = [
     (clinic.patient_visit_frequency_job, clinic_sql.PATIENT_VISIT_FREQUENCY_SQL),
     (clinic.visits_by_hour_job, clinic_sql.VISITS_BY_HOUR_SQL),
     (clinic.top_doctors_by_revenue_job, clinic_sql.TOP_DOCTORS_BY_REVENUE_SQL),
+    (clinic.payment_delay_by_method_job, clinic_sql.PAYMENT_DELAY_BY_METHOD_SQL),
+    (clinic.doctor_workload_by_unit_job, clinic_sql.DOCTOR_WORKLOAD_BY_UNIT_SQL),
 ]
 
 
