@@ -82,13 +82,26 @@ def voucher_upsert_job(
     batch: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``batch`` (by default the whole ``bono_consulta`` delivery) into
-    the persistent current-voucher table and return the table."""
+    the persistent current-voucher table and return the table.
+
+    A delivery already merged (same files, sizes and times) is not merged
+    again, so re-running a load neither changes the table nor rewrites it."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
+    delivery = None
+    if batch is None:
+        from cuadra.sources.tables import table_path
+
+        delivery = wh.fingerprint(table_path(source_dir, "bono_consulta"))
+        if wh.step_result("bono_lotes", delivery) is not None and wh.read_snapshot(CURRENT_VOUCHERS_TABLE) is not None:
+            return wh.read_snapshot(CURRENT_VOUCHERS_TABLE)
     incoming = batch if batch is not None else Tables(spark, source_dir).bono_consulta
     merged = merge_vouchers(wh.read_snapshot(CURRENT_VOUCHERS_TABLE), incoming)
     # Files sorted by visit date carry tight min/max statistics, so the
     # reports' period filters skip most row groups of the current table.
-    return wh.write_snapshot(merged.sortWithinPartitions("fecha_bono"), CURRENT_VOUCHERS_TABLE)
+    table = wh.write_snapshot(merged.sortWithinPartitions("fecha_bono"), CURRENT_VOUCHERS_TABLE)
+    if delivery is not None:
+        wh.mark_step("bono_lotes", delivery, {"snapshot": wh.snapshot_path(CURRENT_VOUCHERS_TABLE)})
+    return table
 
 
 # -- revenue by provider ---------------------------------------------------

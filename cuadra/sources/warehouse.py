@@ -83,6 +83,17 @@ class Warehouse:
             return []
         return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
+    def fingerprint(self, path: str) -> str:
+        """Names, sizes and modification times of the files under ``path``:
+        identifies one delivery of a table."""
+        fs, hpath = self._fs(path)
+        files = fs.listFiles(hpath, True)
+        parts = []
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

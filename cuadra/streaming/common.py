@@ -34,8 +34,10 @@ def epoch_load(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
-def default_checkpoint(spark: SparkSession, job: str, source: str) -> str:
-    return f"{checkpoint_root(spark)}/{job}/{source_namespace(source)}"
+def default_checkpoint(spark: SparkSession, job: str, sink_root: str) -> str:
+    """Stream progress lives next to the sink it feeds: one checkpoint per
+    job and output namespace, so progress and sink never part."""
+    return f"{checkpoint_root(spark)}/{job}/{source_namespace(sink_root)}"
 
 
 def run_available(

@@ -71,7 +71,7 @@ def voucher_stream_ingest_job(
     compact_every: int = 20,
 ) -> DataFrame:
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    ck = checkpoint or default_checkpoint(spark, "voucher_stream_ingest", source_dir)
+    ck = checkpoint or default_checkpoint(spark, "voucher_stream_ingest", wh.root)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         wh.append_load(current_vouchers(batch), VOUCHER_LOG, epoch_load(epoch_id))
@@ -105,7 +105,7 @@ def transaction_stream_ingest_job(
     ``resend_window`` before the batch (the source re-sends within 10 days);
     ``None`` looks up every key in the sink."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    ck = checkpoint or default_checkpoint(spark, "transaction_stream_ingest", source_dir)
+    ck = checkpoint or default_checkpoint(spark, "transaction_stream_ingest", wh.root)
 
     def append_first_copies(batch: DataFrame, epoch_id: int) -> None:
         load = epoch_load(epoch_id)
@@ -136,7 +136,7 @@ def payment_stream_dedup_job(
     max_files: int | None = None,
 ) -> DataFrame:
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    ck = checkpoint or default_checkpoint(spark, "payment_stream_dedup", source_dir)
+    ck = checkpoint or default_checkpoint(spark, "payment_stream_dedup", wh.root)
 
     def append_new_rows(batch: DataFrame, epoch_id: int) -> None:
         load = epoch_load(epoch_id)

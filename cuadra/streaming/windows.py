@@ -110,7 +110,7 @@ class ClosingWindows:
 
 def _run(spark, source_dir, table, windows: ClosingWindows, warehouse, checkpoint, max_files, job) -> DataFrame:
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    ck = checkpoint or default_checkpoint(spark, job, source_dir)
+    ck = checkpoint or default_checkpoint(spark, job, wh.root)
     stream = read_stream(spark, stream_path(source_dir, table), table, max_files)
     run_available(stream, lambda batch, epoch: windows.process(wh, batch, epoch), ck)
     return windows.result(wh)

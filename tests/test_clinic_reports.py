@@ -38,3 +38,25 @@ def test_current_vouchers(spark, request, folder, scratch_dir):
     source = request.getfixturevalue(folder)
     wh = Warehouse(spark, scratch_dir)
     assert_matches_sql(clinic.voucher_upsert_job(spark, source, warehouse=wh), clinic_sql.CURRENT_VOUCHERS_SQL, source)
+
+
+def test_upsert_laws(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from cuadra.operators.dedup import current_vouchers
+    from cuadra.sources.warehouse import Warehouse
+
+    raw = spark.read.parquet(f"{odd_dir}/bono_consulta.parquet")
+    whole = current_vouchers(raw)
+    wh = Warehouse(spark, f"{scratch_dir}/a")
+    first = clinic.voucher_upsert_job(spark, odd_dir, warehouse=wh)
+    path = wh.snapshot_path(clinic.CURRENT_VOUCHERS_TABLE)
+    clinic.voucher_upsert_job(spark, odd_dir, warehouse=wh)
+    assert wh.snapshot_path(clinic.CURRENT_VOUCHERS_TABLE) == path
+    assert first.exceptAll(whole).count() == 0 and whole.exceptAll(first).count() == 0
+
+    batches = [raw.where(F.pmod(F.coalesce("id_bono", F.lit(0)) + F.hour("fecha_registro"), F.lit(3)) == i) for i in range(3)]
+    split = Warehouse(spark, f"{scratch_dir}/b")
+    for i in (2, 0, 1, 0):
+        table = clinic.voucher_upsert_job(spark, odd_dir, warehouse=split, batch=batches[i])
+    assert table.exceptAll(whole).count() == 0 and whole.exceptAll(table).count() == 0
