@@ -104,6 +104,21 @@ def voucher_upsert_job(
     return table
 
 
+def current_vouchers_of(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Current vouchers for a delivery: the persisted current-voucher table
+    when this delivery has been merged into it (one de-duplication per
+    delivery, and period filters skip row groups of the date-sorted table),
+    otherwise computed from the delivered rows."""
+    from cuadra.sources.tables import table_path
+
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
+    merged = wh.step_result("bono_lotes", wh.fingerprint(table_path(source_dir, "bono_consulta")))
+    snapshot = wh.read_snapshot(CURRENT_VOUCHERS_TABLE) if merged is not None else None
+    if snapshot is not None:
+        return snapshot
+    return current_vouchers(Tables(spark, source_dir).bono_consulta)
+
+
 # -- revenue by provider ---------------------------------------------------
 
 def revenue_by_provider(vouchers: DataFrame, medico: DataFrame, catalogo: DataFrame, as_of: datetime) -> DataFrame:
@@ -133,7 +148,7 @@ def revenue_by_provider(vouchers: DataFrame, medico: DataFrame, catalogo: DataFr
 def revenue_by_provider_job(spark, source_dir, as_of=None, warehouse=None, vouchers=None):
     t = Tables(spark, source_dir)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    v = vouchers if vouchers is not None else current_vouchers(t.bono_consulta)
+    v = vouchers if vouchers is not None else current_vouchers_of(spark, source_dir, wh)
     result = revenue_by_provider(v, t.medico, t.catalogo, as_of_value(as_of))
     return wh.overwrite(result, "recaudacion_bonos_medicos")
 
@@ -174,7 +189,7 @@ def unpaid_losses(vouchers: DataFrame, pagos: DataFrame, catalogo: DataFrame, as
 
 def unpaid_losses_job(spark, source_dir, as_of=None, vouchers=None):
     t = Tables(spark, source_dir)
-    v = vouchers if vouchers is not None else current_vouchers(t.bono_consulta)
+    v = vouchers if vouchers is not None else current_vouchers_of(spark, source_dir)
     return unpaid_losses(v, t.pagos, t.catalogo, as_of_value(as_of))
 
 
@@ -220,7 +235,7 @@ def budget_projection(
 def budget_projection_job(spark, source_dir, as_of=None, warehouse=None, vouchers=None):
     t = Tables(spark, source_dir)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    v = vouchers if vouchers is not None else current_vouchers(t.bono_consulta)
+    v = vouchers if vouchers is not None else current_vouchers_of(spark, source_dir, wh)
     result = budget_projection(t.paciente, t.salud, v, as_of_value(as_of))
     return wh.overwrite(result, "cant_bonos_pacientes_annio")
 
@@ -256,7 +271,7 @@ def cost_recalculation(vouchers: DataFrame, paciente: DataFrame, salud: DataFram
 
 def cost_recalculation_job(spark, source_dir, as_of=None, vouchers=None):
     t = Tables(spark, source_dir)
-    v = vouchers if vouchers is not None else current_vouchers(t.bono_consulta)
+    v = vouchers if vouchers is not None else current_vouchers_of(spark, source_dir)
     return publish_view(cost_recalculation(v, t.paciente, t.salud, as_of_value(as_of)), "vw_recalculo_costos")
 
 
@@ -317,7 +332,7 @@ def payment_reconciliation(vouchers: DataFrame, pagos: DataFrame) -> DataFrame:
 
 def payment_reconciliation_job(spark, source_dir):
     t = Tables(spark, source_dir)
-    return payment_reconciliation(current_vouchers(t.bono_consulta), t.pagos)
+    return payment_reconciliation(current_vouchers_of(spark, source_dir), t.pagos)
 
 
 # -- monthly revenue by specialty ---------------------------------------------
@@ -347,7 +362,7 @@ def monthly_revenue_by_specialty(vouchers: DataFrame, catalogo: DataFrame) -> Da
 
 def monthly_revenue_by_specialty_job(spark, source_dir):
     t = Tables(spark, source_dir)
-    return monthly_revenue_by_specialty(current_vouchers(t.bono_consulta), t.catalogo)
+    return monthly_revenue_by_specialty(current_vouchers_of(spark, source_dir), t.catalogo)
 
 
 # -- late arrivals -------------------------------------------------------------
@@ -407,7 +422,7 @@ def patient_account_summary(
 
 def patient_account_summary_job(spark, source_dir, as_of=None):
     t = Tables(spark, source_dir)
-    return patient_account_summary(t.paciente, t.salud, current_vouchers(t.bono_consulta), t.pagos, as_of_value(as_of))
+    return patient_account_summary(t.paciente, t.salud, current_vouchers_of(spark, source_dir), t.pagos, as_of_value(as_of))
 
 
 # -- unpaid rate by year -------------------------------------------------------
@@ -432,7 +447,7 @@ def unpaid_rate_by_year(vouchers: DataFrame, pagos: DataFrame) -> DataFrame:
 
 def unpaid_rate_by_year_job(spark, source_dir):
     t = Tables(spark, source_dir)
-    return unpaid_rate_by_year(current_vouchers(t.bono_consulta), t.pagos)
+    return unpaid_rate_by_year(current_vouchers_of(spark, source_dir), t.pagos)
 
 
 # -- visit frequency -----------------------------------------------------------
@@ -454,7 +469,7 @@ def patient_visit_frequency(vouchers: DataFrame) -> DataFrame:
 
 
 def patient_visit_frequency_job(spark, source_dir):
-    return patient_visit_frequency(current_vouchers(Tables(spark, source_dir).bono_consulta))
+    return patient_visit_frequency(current_vouchers_of(spark, source_dir))
 
 
 # -- visits by hour ------------------------------------------------------------
@@ -467,7 +482,7 @@ def visits_by_hour(vouchers: DataFrame) -> DataFrame:
 
 
 def visits_by_hour_job(spark, source_dir):
-    return visits_by_hour(current_vouchers(Tables(spark, source_dir).bono_consulta))
+    return visits_by_hour(current_vouchers_of(spark, source_dir))
 
 
 # -- top doctors ---------------------------------------------------------------
@@ -505,7 +520,7 @@ def top_doctors_by_revenue(vouchers: DataFrame, medico: DataFrame, as_of: dateti
 
 def top_doctors_by_revenue_job(spark, source_dir, as_of=None, k: int = 10):
     t = Tables(spark, source_dir)
-    return top_doctors_by_revenue(current_vouchers(t.bono_consulta), t.medico, as_of_value(as_of), k)
+    return top_doctors_by_revenue(current_vouchers_of(spark, source_dir), t.medico, as_of_value(as_of), k)
 
 
 def as_of_value(as_of) -> datetime:
@@ -542,7 +557,7 @@ def approx_cost_quantiles_by_specialty(vouchers: DataFrame) -> DataFrame:
 
 
 def approx_cost_quantiles_by_specialty_job(spark, source_dir):
-    return approx_cost_quantiles_by_specialty(current_vouchers(Tables(spark, source_dir).bono_consulta))
+    return approx_cost_quantiles_by_specialty(current_vouchers_of(spark, source_dir))
 
 
 # -- collections and workload ---------------------------------------------------------
@@ -575,7 +590,7 @@ def payment_delay_by_method(vouchers: DataFrame, pagos: DataFrame) -> DataFrame:
 
 def payment_delay_by_method_job(spark, source_dir):
     t = Tables(spark, source_dir)
-    return payment_delay_by_method(current_vouchers(t.bono_consulta), t.pagos)
+    return payment_delay_by_method(current_vouchers_of(spark, source_dir), t.pagos)
 
 
 def doctor_workload_by_unit(vouchers: DataFrame, medico: DataFrame, catalogo: DataFrame) -> DataFrame:
@@ -597,4 +612,4 @@ def doctor_workload_by_unit(vouchers: DataFrame, medico: DataFrame, catalogo: Da
 
 def doctor_workload_by_unit_job(spark, source_dir):
     t = Tables(spark, source_dir)
-    return doctor_workload_by_unit(current_vouchers(t.bono_consulta), t.medico, t.catalogo)
+    return doctor_workload_by_unit(current_vouchers_of(spark, source_dir), t.medico, t.catalogo)

@@ -60,3 +60,16 @@ def test_upsert_laws(spark, odd_dir, scratch_dir):
     for i in (2, 0, 1, 0):
         table = clinic.voucher_upsert_job(spark, odd_dir, warehouse=split, batch=batches[i])
     assert table.exceptAll(whole).count() == 0 and whole.exceptAll(table).count() == 0
+
+
+def test_reports_read_the_persisted_current_table(spark, sf_mid, scratch_dir):
+    from cuadra.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch_dir}/persisted")
+    clinic.voucher_upsert_job(spark, sf_mid, warehouse=wh)
+    report = clinic.revenue_by_provider_job(spark, sf_mid, warehouse=wh)
+    assert_matches_sql(report, clinic_sql.REVENUE_BY_PROVIDER_SQL, sf_mid)
+    assert_matches_sql(clinic.budget_projection_job(spark, sf_mid, warehouse=wh), clinic_sql.BUDGET_PROJECTION_SQL, sf_mid)
+    current = clinic.current_vouchers_of(spark, sf_mid, wh)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and clinic.CURRENT_VOUCHERS_TABLE in plan
