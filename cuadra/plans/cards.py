@@ -2,7 +2,10 @@
 and branches.
 
 Purchases are re-sent by the source; every report reads them through the
-first-arrival rule (``operators.dedup.first_arrival_transactions``).
+first-arrival rule (``operators.dedup.first_arrival_transactions``): report
+functions take *transactions*, one row per transaction number, and jobs
+pass ``transactions_of``, which reads the persisted first-arrival table
+when it was derived from the same delivery.
 Instalments are read as distinct rows (the feed repeats a few exactly).
 """
 
@@ -201,7 +204,7 @@ def analysis_rows(transacciones: DataFrame, sucursal: DataFrame) -> DataFrame:
     """Transactions at branches whose address starts with A, with the
     adjusted amount; not yet numbered. One pass replaces three scans of
     the same join, one per band: the bands are disjoint."""
-    txs = first_arrival_transactions(transacciones)
+    txs = transacciones
     branches = sucursal.distinct().where(F.upper("direccion").startswith("A"))
     rows = txs.join(branches, "id_sucursal").withColumn(
         "monto_reajustado", adjusted_amount(F.col("monto_total_transaccion"))
@@ -238,7 +241,7 @@ def card_transaction_analysis_job(spark, source_dir, warehouse=None, load_id: st
 
     t = Tables(spark, source_dir)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    result = card_transaction_analysis(t.transaccion_tarjeta_deudor, t.sucursal)
+    result = card_transaction_analysis(transactions_of(spark, source_dir, wh), t.sucursal)
     return wh.append_load(result, ANALYSIS_TABLE, load_id or f"l{uuid.uuid4().hex}")
 
 
@@ -258,16 +261,40 @@ def append_numbered_batch(wh: Warehouse, table: str, rows: DataFrame, load_id: s
 
 # -- transactions and instalments ------------------------------------------------
 
+UNIQUE_TRANSACTIONS = "transacciones_unicas"
+
+
 def transaction_dedup_job(spark, source_dir, warehouse=None):
+    """Write the first-arrival transactions of this delivery as a table."""
+    from cuadra.sources.tables import table_path
+
     t = Tables(spark, source_dir)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    return wh.overwrite(first_arrival_transactions(t.transaccion_tarjeta_deudor), "transacciones_unicas")
+    delivery = wh.fingerprint(table_path(source_dir, "transaccion_tarjeta_deudor"))
+    done = wh.derived_for(UNIQUE_TRANSACTIONS, delivery)
+    if done is not None:
+        return done
+    table = wh.overwrite(first_arrival_transactions(t.transaccion_tarjeta_deudor), UNIQUE_TRANSACTIONS)
+    wh.record_derived(UNIQUE_TRANSACTIONS, delivery)
+    return table
+
+
+def transactions_of(spark, source_dir, warehouse=None) -> DataFrame:
+    """First-arrival transactions of a delivery: the persisted table when it
+    was derived from this delivery, otherwise computed from the rows."""
+    from cuadra.sources.tables import table_path
+
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
+    done = wh.derived_for(UNIQUE_TRANSACTIONS, wh.fingerprint(table_path(source_dir, "transaccion_tarjeta_deudor")))
+    if done is not None:
+        return done
+    return first_arrival_transactions(Tables(spark, source_dir).transaccion_tarjeta_deudor)
 
 
 def instalment_schedule_check(transacciones: DataFrame, cuota_tarjetas: DataFrame) -> DataFrame:
     """Transactions whose instalments are not exactly 1..total_cuotas on
     the transaction's own card."""
-    txs = first_arrival_transactions(transacciones).select(
+    txs = transacciones.select(
         "nro_transaccion", F.col("nro_tarjeta").alias("tarjeta_tx"), "total_cuotas_transaccion"
     )
     per_number = (
@@ -302,7 +329,7 @@ def instalment_schedule_check(transacciones: DataFrame, cuota_tarjetas: DataFram
 
 def instalment_schedule_check_job(spark, source_dir):
     t = Tables(spark, source_dir)
-    return instalment_schedule_check(t.transaccion_tarjeta_deudor, t.cuota_tarjetas)
+    return instalment_schedule_check(transactions_of(spark, source_dir), t.cuota_tarjetas)
 
 
 def outstanding_card_debt(cuota_tarjetas: DataFrame, tarjeta_deudor: DataFrame, as_of: datetime) -> DataFrame:
@@ -329,7 +356,7 @@ def outstanding_card_debt_job(spark, source_dir, as_of=None):
 
 
 def branch_monthly_summary(transacciones: DataFrame, sucursal: DataFrame) -> DataFrame:
-    txs = first_arrival_transactions(transacciones)
+    txs = transacciones
     monthly = txs.groupBy("id_sucursal", month_start("fecha_transaccion").alias("mes")).agg(
         F.count(F.lit(1)).alias("transacciones"),
         F.count_distinct("nro_tarjeta").alias("tarjetas"),
@@ -343,7 +370,7 @@ def branch_monthly_summary(transacciones: DataFrame, sucursal: DataFrame) -> Dat
 
 def branch_monthly_summary_job(spark, source_dir):
     t = Tables(spark, source_dir)
-    return branch_monthly_summary(t.transaccion_tarjeta_deudor, t.sucursal)
+    return branch_monthly_summary(transactions_of(spark, source_dir), t.sucursal)
 
 
 def instalments_due_by_month(cuota_tarjetas: DataFrame) -> DataFrame:
@@ -377,7 +404,7 @@ def debtor_profile(
     """Per holder: cards, total limit, last year's purchases and debt not
     yet due. Facts are reduced per card before meeting the card table."""
     purchases = (
-        first_arrival_transactions(transacciones)
+        transacciones
         .where(in_year("fecha_transaccion", as_of.year - 1))
         .groupBy("nro_tarjeta")
         .agg(F.count(F.lit(1)).alias("compras"), F.sum("monto_total_transaccion").alias("monto"))
@@ -410,7 +437,7 @@ def debtor_profile(
 
 def debtor_profile_job(spark, source_dir, as_of=None):
     t = Tables(spark, source_dir)
-    return debtor_profile(t.deudor, t.tarjeta_deudor, t.transaccion_tarjeta_deudor, t.cuota_tarjetas, _as_of(as_of))
+    return debtor_profile(t.deudor, t.tarjeta_deudor, transactions_of(spark, source_dir), t.cuota_tarjetas, _as_of(as_of))
 
 
 def heavy_hitter_cards(transacciones: DataFrame, share: float = 0.001) -> DataFrame:
@@ -419,11 +446,11 @@ def heavy_hitter_cards(transacciones: DataFrame, share: float = 0.001) -> DataFr
     Counts are exact: a per-card count is a hash aggregate with a map-side
     combine, so the hottest cards never concentrate raw rows in one task;
     exact counts sit inside any error bound a sketch would be given."""
-    txs = first_arrival_transactions(transacciones).select("nro_transaccion", "nro_tarjeta")
+    txs = transacciones.select("nro_transaccion", "nro_tarjeta")
     total = txs.agg(F.count(F.lit(1))).scalar()
     per_card = txs.groupBy("nro_tarjeta").agg(F.count(F.lit(1)).alias("transacciones_aprox"))
     return per_card.where(F.col("transacciones_aprox") >= total * F.lit(share))
 
 
 def heavy_hitter_cards_job(spark, source_dir):
-    return heavy_hitter_cards(Tables(spark, source_dir).transaccion_tarjeta_deudor)
+    return heavy_hitter_cards(transactions_of(spark, source_dir))

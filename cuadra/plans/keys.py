@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions import ts_lit
 from cuadra.operators.numbering import ascending_nulls_first, identity_keys, number_rows
-from cuadra.plans.cards import ANALYSIS_TABLE, analysis_rows, append_numbered_batch
+from cuadra.plans.cards import ANALYSIS_TABLE, analysis_rows, append_numbered_batch, transactions_of
 from cuadra.sources.tables import Tables
 from cuadra.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def sequence_keys_job(spark, source_dir, warehouse: Warehouse | None = None, spl
     base = warehouse or Warehouse.for_source(spark, source_dir)
     wh = Warehouse(spark, f"{base.root}/sequence_runs/{uuid.uuid4().hex}")
     t = Tables(spark, source_dir)
-    rows = analysis_rows(t.transaccion_tarjeta_deudor, t.sucursal)
+    rows = analysis_rows(transactions_of(spark, source_dir, base), t.sucursal)
     early = F.col("fecha_transaccion") < ts_lit(split)
     append_numbered_batch(wh, ANALYSIS_TABLE, rows.where(early), "lote1")
     append_numbered_batch(wh, ANALYSIS_TABLE, rows.where(~early | F.col("fecha_transaccion").isNull()), "lote2")

@@ -94,6 +94,16 @@ class Warehouse:
             parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
         return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
 
+    def derived_for(self, name: str, delivery: str) -> DataFrame | None:
+        """Table ``name`` if it was last derived from this delivery."""
+        marker = self.step_result("derivadas", name)
+        if marker is None or marker.get("delivery") != delivery or not self.exists(name):
+            return None
+        return self.read(name)
+
+    def record_derived(self, name: str, delivery: str) -> None:
+        self.mark_step("derivadas", name, {"delivery": delivery})
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

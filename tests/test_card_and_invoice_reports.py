@@ -29,3 +29,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, source), sql, source)
+
+
+def test_reports_read_the_persisted_transactions(spark, sf_mid, scratch_dir):
+    from cuadra.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch_dir}/persisted")
+    first = cards.transaction_dedup_job(spark, sf_mid, warehouse=wh)
+    again = cards.transaction_dedup_job(spark, sf_mid, warehouse=wh)
+    assert first.inputFiles() == again.inputFiles()
+    assert_matches_sql(cards.card_transaction_analysis_job(spark, sf_mid, warehouse=wh),
+                       cards_sql.CARD_TRANSACTION_ANALYSIS_SQL, sf_mid)
+    plan = cards.transactions_of(spark, sf_mid, wh)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and cards.UNIQUE_TRANSACTIONS in plan

@@ -53,8 +53,8 @@ def test_numbering_has_no_single_task_pass_over_rows(spark, sf_mid):
 
 def test_card_analysis_in_one_pass_equals_the_three_band_union(spark, sf_mid):
     t = Tables(spark, sf_mid)
-    one_pass = cards.analysis_rows(t.transaccion_tarjeta_deudor, t.sucursal).drop("monto_reajustado")
     txs = first_arrival_transactions(t.transaccion_tarjeta_deudor)
+    one_pass = cards.analysis_rows(txs, t.sucursal).drop("monto_reajustado")
     branches = t.sucursal.distinct().where(F.upper("direccion").startswith("A"))
     m = F.col("monto_total_transaccion")
     bands = [m.between(200_000, 300_000), m.between(300_001, 500_000), m > 500_000]
