@@ -99,14 +99,24 @@ def repeated_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     or with a NULL part. ``distinct_rows`` counts how many of those rows
     differ in some column (exact copies count once).
 
-    Two aggregation levels: whole rows first (collapsing exact copies in the
-    map-side combine), then keys."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(*key).agg(
-        F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
-    )
+    Rows are counted per key first, shuffling only the key columns (with a
+    map-side combine). Whole rows are looked at only for the violating keys,
+    which a null-safe semi join picks out, so the full-row shuffle covers the
+    repeated keys rather than the table."""
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count"))
     bad = per_key.where((F.col("row_count") > 1) | any_null(key))
-    return bad.select(
+    marked = bad.select(*[F.col(c).alias(f"_k_{c}") for c in key])
+    same_key = None
+    for c in key:
+        cond = df[c].eqNullSafe(marked[f"_k_{c}"])
+        same_key = cond if same_key is None else same_key & cond
+    violating = df.join(marked, same_key, "left_semi")
+    per_row = violating.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = per_row.groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    counted = bad.join(distinct_rows, [bad[c].eqNullSafe(distinct_rows[c]) for c in key]).select(
+        *[bad[c] for c in key], "row_count", "distinct_rows"
+    )
+    return counted.select(
         F.lit(table).alias("table_name"),
         key_text(key).alias("key_value"),
         F.col("row_count").cast("bigint"),
