@@ -70,3 +70,17 @@ def test_new_key_failures_are_a_subset_of_old(spark, odd_dir):
     new = failing(["nro_tarjeta", "nro_transaccion", "nro_cuota"])
     old = failing(["nro_tarjeta", "nro_cuota"])
     assert new.exceptAll(old).count() == 0
+
+
+def test_nulls_pass_unique_reference_and_domain_rules(spark):
+    from cuadra.operators.integrity import orphans, outside_domain, repeated_keys, repeated_values
+
+    # Made-up rows: two NULL e-mails, a NULL reference, a NULL status.
+    rows = [(1, None, None, None), (2, None, 7, "x"), (3, "a@b.cl", None, "A"), (3, "a@b.cl", 9, "A")]
+    df = spark.createDataFrame(rows, "id bigint, email string, ref bigint, estado string")
+    parents = spark.createDataFrame([(7,)], "k bigint")
+    assert [r.value for r in repeated_values(df, "t", ["email"]).collect()] == ["a@b.cl"]
+    assert [(r.value, r.row_count) for r in orphans(df, "ref", parents, "t.ref").collect()] == [(9, 1)]
+    assert [r.value for r in outside_domain(df, "t", "estado", ["A"]).collect()] == ["x"]
+    keys = {r.key_value: (r.row_count, r.distinct_rows) for r in repeated_keys(df, "t", ["id"]).collect()}
+    assert keys == {"3": (2, 2)}
