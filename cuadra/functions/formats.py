@@ -1,7 +1,7 @@
 """Display formats of the reports: amounts, national ids (RUT) and dates.
 
-The reports print fixed-width text the way a number or date mask of the
-source database does. Spark's ``to_char`` differs (it blanks zero, drops the
+The reports print fixed-width text the way classic number and date masks
+do. Spark's ``to_char`` differs (it blanks zero, drops the
 sign and prints ``#`` instead of rounding), so each mask is assembled from
 ``round``, ``format_number``, ``translate`` and ``lpad``.
 """

@@ -45,8 +45,8 @@ def in_year(expr: str, year: int) -> str:
 
 
 def months_between(earlier: str, later: str) -> str:
-    """Months from ``earlier`` to ``later``, counted as the source dialect
-    does: whole when the days match or both are month ends, otherwise with
+    """Months from ``earlier`` to ``later``, counted by the
+    reports' month rule: whole when the days match or both are month ends, otherwise with
     the day-and-time remainder over 31-day months."""
     a, b = earlier, later
     whole = f"((year({b}) - year({a})) * 12 + (month({b}) - month({a})))"

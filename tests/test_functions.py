@@ -1,5 +1,5 @@
 """Column functions on small literal inputs, including the edge cases of the
-source dialect's formats."""
+display formats."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -42,16 +42,19 @@ def test_run_formats(spark):
 
 
 def test_concatenation_keeps_separators(spark):
+    # Made-up name parts.
     df = spark.createDataFrame([("Ana", None, "Paz")], "a string, b string, c string")
     assert df.select(join_words("a", "b", "c")).first()[0] == "Ana  Paz"
 
 
 def test_title_case_breaks_at_any_non_alphanumeric(spark):
+    # Made-up names.
     got = evaluate(spark, ["ana-maría o'neil", "JOSÉ  ñuñoa", "", None], "string", title_case)
     assert got == ["Ana-María O'Neil", "José  Ñuñoa", "", None]
 
 
 def test_email_domain(spark):
+    # Made-up e-mail addresses.
     got = evaluate(spark, ["a@b.cl", "abc", "a@", None], "string",
                    lambda c: F.when(c.isNull(), F.lit("Correo no registrado")).otherwise(after_first(c, "@")))
     assert got == ["b.cl", "abc", None, "Correo no registrado"]

@@ -60,7 +60,7 @@ def test_small_batches_with_restart(spark, odd_dir, scratch_dir, table, order, j
     feed = f"{source}/{table}.parquet"
     wh = Warehouse(spark, f"{scratch_dir}/wh")
     ck = f"{scratch_dir}/ck"
-    # The odd rows re-send some transactions later than the source promises,
+    # The odd rows re-send some transactions later than the feed promises,
     # so the copy lookup covers the whole sink here.
     extra = {"resend_window": None} if job is ingest.transaction_stream_ingest_job else {}
     link(paths[:3], feed)

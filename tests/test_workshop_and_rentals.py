@@ -1,5 +1,5 @@
-"""Workshop staff reports on the ten seed mechanics (expected rows worked
-out by hand from the source scripts), and band edges of the other reports."""
+"""Workshop staff reports on ten seed mechanics (made-up staff; expected
+rows worked out by hand), and band edges of the other reports."""
 
 from decimal import Decimal
 
@@ -10,7 +10,8 @@ from cuadra.plans.clinic import scaled
 from cuadra.plans.retail import amount_band, credit_classification
 from cuadra.plans.workshop import salary_adjustment, tax_rebate
 
-# cod_mecanico, first name, middle name, surname, bonus, salary, tax, supervisor
+# Made-up seed staff: cod_mecanico, first name, middle name, surname, bonus,
+# salary, tax, supervisor.
 SEED_STAFF = [
     (460, "Jorge", "Pablo", "Soto", 5400000, 2759000, 223580, None),
     (467, "Pedro", "Jose", "Manriquez", None, 759000, 23980, None),
