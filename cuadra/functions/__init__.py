@@ -5,6 +5,7 @@ from cuadra.functions.formats import (
     day_month_year,
     day_start,
     grouped,
+    hour_start,
     money,
     month_start,
     parse_day_month_year,
@@ -20,6 +21,8 @@ from cuadra.functions.periods import (
     clock_hour,
     clock_minutes,
     elapsed_days,
+    epoch_micros,
+    epoch_seconds,
     in_year,
     is_clock,
     months_between,
@@ -32,7 +35,7 @@ from cuadra.functions.text import after_first, empty_as_null, join_words, title_
 
 __all__ = [
     "SPANISH_MONTHS", "DEFAULT_AS_OF", "after_first", "age_years", "as_datetime", "clock_hour",
-    "clock_minutes", "day_month_year", "day_start", "elapsed_days", "empty_as_null", "grouped",
+    "clock_minutes", "day_month_year", "day_start", "elapsed_days", "epoch_micros", "epoch_seconds", "hour_start", "empty_as_null", "grouped",
     "in_year", "is_clock", "join_words", "money", "month_start", "months_between", "parse_day_month_year",
     "round_half_away", "rounded_ratio", "run_with_dv", "spanish_long_date", "title_case",
     "ts_lit", "whole_years", "year_range", "zero_filled_run",

@@ -93,14 +93,20 @@ def spanish_long_date(d: Column | str) -> Column:
 
 def month_start(d: Column | str) -> Column:
     """First instant of the calendar month, keeping the zone-less type."""
-    return F.date_trunc("month", col_(d)).cast("timestamp_ntz")
+    return F.trunc(F.to_date(col_(d)), "month").cast("timestamp_ntz")
 
 
 def day_start(d: Column | str) -> Column:
-    return F.date_trunc("day", col_(d)).cast("timestamp_ntz")
+    """The day's first instant (through a date, so no time zone applies)."""
+    return F.to_date(col_(d)).cast("timestamp_ntz")
+
+
+def hour_start(d: Column | str) -> Column:
+    """The first instant of the hour."""
+    return day_start(d) + F.make_dt_interval(hours=F.hour(col_(d)))
 
 
 def parse_day_month_year(text: Column | str, sep: str = "-") -> Column:
     """Text ``D-M-YYYY`` (one or two digits for day and month) to a
     zone-less timestamp at midnight; NULL when it does not parse."""
-    return F.try_to_timestamp(col_(text), F.lit(f"d{sep}M{sep}yyyy")).cast("timestamp_ntz")
+    return F.try_to_date(col_(text), f"d{sep}M{sep}yyyy").cast("timestamp_ntz")

@@ -3,6 +3,11 @@
 Period filters are always emitted as half-open ranges of literal timestamps
 (``start <= d < end``): Parquet can push those into the scan, while
 ``year(d) = y`` only pushes ``IsNotNull``.
+
+All timestamps are zone-less, and every expression here stays zone-less:
+differences and truncation are computed from date and clock fields, never
+through the session's time zone (where a daylight-saving change would
+shorten a day or move a midnight).
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.text import col_
 
 DEFAULT_AS_OF = datetime(2025, 7, 1)
+EPOCH = datetime(1970, 1, 1)
 
 _CLOCK = r"^([0-9]{1,2}):([0-9]{2})$"
 
@@ -62,10 +68,33 @@ def whole_years(later: Column | str, earlier: Column | str) -> Column:
     return F.floor(months_between(later, earlier) / 12).cast("int")
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, from its
+    date and clock fields (``timestamp_diff`` would pass through the session
+    zone and lose an hour at a daylight-saving gap)."""
+    c = col_(c)
+    days = F.datediff(F.to_date(c), F.lit(EPOCH.date()))
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        days.cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    return epoch_micros(later) - epoch_micros(earlier)
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00 (floor)."""
+    return F.floor(epoch_micros(c) / F.lit(1_000_000))
+
+
 def elapsed_days(later: Column | str, earlier: Column | str) -> Column:
     """Fractional days between two timestamps, as a double."""
-    seconds = F.unix_micros(col_(later).cast("timestamp")) - F.unix_micros(col_(earlier).cast("timestamp"))
-    return seconds / F.lit(86_400_000_000.0)
+    return micros_between(earlier, later) / F.lit(86_400_000_000.0)
 
 
 def clock_minutes(text: Column | str) -> Column:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.periods import epoch_micros
+
 _PICK = "_pick"
 _LATER_FIRST = "_later_first"
 
@@ -36,7 +38,7 @@ def keep_earliest(df: DataFrame, key: str, arrival: str) -> DataFrame:
     """One row per non-NULL ``key``: the copy with the earliest ``arrival``;
     ties go to the greatest comparing the other columns in table order
     (NULL lowest). A NULL arrival loses to any known one."""
-    later_first = F.lit(0) - F.unix_micros(F.col(arrival).cast("timestamp"))
+    later_first = F.lit(0) - epoch_micros(arrival)
     rest = [c for c in df.columns if c not in (key, arrival)]
     ranked = F.struct(later_first.alias(_LATER_FIRST), *[F.col(c) for c in [arrival, *rest]])
     return (

@@ -22,6 +22,7 @@ from cuadra.functions import (
     as_datetime,
     clock_hour,
     clock_minutes,
+    epoch_seconds,
     in_year,
     join_words,
     month_start,
@@ -374,7 +375,7 @@ def late_voucher_report(bono_consulta: DataFrame) -> DataFrame:
     """Per registration month: rows, late rows (registered over 7 days after
     the visit), the largest lag in days, and late rows from an earlier year."""
     rows = bono_consulta.where(F.col("fecha_bono").isNotNull() & F.col("fecha_registro").isNotNull())
-    lag = F.unix_seconds(F.col("fecha_registro").cast("timestamp")) - F.unix_seconds(F.col("fecha_bono").cast("timestamp"))
+    lag = epoch_seconds("fecha_registro") - epoch_seconds("fecha_bono")
     late = lag > LATE_AFTER_SECONDS
     return rows.groupBy(month_start("fecha_registro").alias("mes")).agg(
         F.count(F.lit(1)).alias("filas"),

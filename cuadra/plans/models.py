@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.functions import as_datetime, clock_minutes, ts_lit, year_range
+from cuadra.functions import as_datetime, clock_minutes, elapsed_days, ts_lit, year_range
 from cuadra.operators.dedup import current_vouchers, with_paid_flag
 from cuadra.sources.tables import Tables
 from cuadra.sources.warehouse import Warehouse, checkpoint_root
@@ -38,8 +38,7 @@ def voucher_features(vouchers: DataFrame, paciente: DataFrame, salud: DataFrame)
         F.coalesce(F.col("costo").cast("double"), F.lit(-1.0)).alias("costo_f"),
         F.col("costo").isNull().cast("double").alias("costo_nulo"),
         F.coalesce(clock_minutes("hr_consulta").cast("double"), F.lit(-1.0)).alias("minutos"),
-        ((F.unix_seconds(F.col("fecha_registro").cast("timestamp")) - F.unix_seconds(F.col("fecha_bono").cast("timestamp")))
-         / 86400.0).alias("dias_registro"),
+        elapsed_days("fecha_registro", "fecha_bono").alias("dias_registro"),
         F.coalesce(age, F.lit(-1.0)).alias("edad_f"),
         F.month("fecha_bono").cast("double").alias("mes"),
         F.dayofweek("fecha_bono").cast("double").alias("dia_semana"),

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: timestamps are zone-less business times read
-# as UTC, and adaptive execution re-plans joins and partition counts from
-# runtime sizes (broadcasting only sides that turn out small, splitting
-# skewed shuffle partitions).
+# Settings the jobs run with: adaptive execution re-plans joins and partition
+# counts from runtime sizes (broadcasting only sides that turn out small,
+# splitting skewed shuffle partitions). Timestamps are zone-less and no
+# expression depends on the session time zone; UTC is only the default.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,15 +30,16 @@ def build_session(
     for key, value in {**JOB_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    apply_job_conf(spark)
+    apply_job_conf(spark, conf)
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
+def apply_job_conf(spark: SparkSession, conf: dict[str, str] | None = None) -> None:
     """Apply the runtime-changeable job settings to an existing session."""
+    settings = {**JOB_CONF, **(conf or {})}
     for key in (
         "spark.sql.session.timeZone",
         "spark.sql.adaptive.enabled",
         "spark.sql.sources.partitionOverwriteMode",
     ):
-        spark.conf.set(key, JOB_CONF[key])
+        spark.conf.set(key, settings[key])

@@ -29,6 +29,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions import day_start, hour_start
 from cuadra.operators.dedup import keep_earliest
 from cuadra.sources.warehouse import LOAD_COLUMN, Warehouse
 from cuadra.streaming.common import default_checkpoint, epoch_load, read_stream, run_available, stream_path
@@ -56,7 +57,8 @@ class ClosingWindows:
         return f"{self.name}_vistos", f"{self.name}_parciales", f"{self.name}_marcas", f"{self.name}_emitidos"
 
     def _window_start(self) -> Column:
-        return F.date_trunc(self.window_unit, F.col(self.window_of)).cast("timestamp_ntz")
+        start = {"day": day_start, "hour": hour_start}[self.window_unit]
+        return start(self.window_of)
 
     def _closing(self) -> Column:
         return F.col(WINDOW) + F.expr(f"INTERVAL {int(self.close_after.total_seconds())} SECONDS")

@@ -53,6 +53,8 @@ def spark() -> SparkSession:
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.driver.memory": "4g",
+            # A zone with daylight-saving changes: results must not depend on it.
+            "spark.sql.session.timeZone": "America/Santiago",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -78,3 +78,14 @@ def test_clock_times(spark):
 def test_rounded_ratio_is_half_away_from_zero(spark):
     df = spark.createDataFrame([(5, 2), (-5, 2), (7, 3), (1, 0)], "s bigint, n bigint")
     assert [r[0] for r in df.select(rounded_ratio(F.col("s"), F.col("n"))).collect()] == [3, -3, 2, None]
+
+
+def test_periods_ignore_daylight_saving(spark):
+    from cuadra.functions import day_start, elapsed_days, hour_start, month_start
+
+    # 2020-09-06 00:00 does not exist in the test session's zone (clocks jump
+    # to 01:00); zone-less values must still behave as plain calendar values.
+    df = spark.createDataFrame([(datetime(2020, 9, 6, 0, 30), datetime(2020, 9, 7, 0, 30))], "a timestamp_ntz, b timestamp_ntz")
+    row = df.select(elapsed_days("b", "a"), day_start("a"), hour_start("a"), month_start("a")).first()
+    assert row[0] == 1.0
+    assert row[1] == datetime(2020, 9, 6) and row[2] == datetime(2020, 9, 6) and row[3] == datetime(2020, 9, 1)

@@ -73,7 +73,7 @@ def test_no_rows_last_year_gives_empty_reports(spark, sf_mid, scratch_dir):
 
 
 def test_dates_round_trip_through_text(spark, sf_mid):
-    orders = spark.read.parquet(f"{sf_mid}/orders.parquet").select(F.date_trunc("day", "o_orderdate").cast("timestamp_ntz").alias("d"))
+    orders = spark.read.parquet(f"{sf_mid}/orders.parquet").select(F.to_date("o_orderdate").cast("timestamp_ntz").alias("d"))
     back = orders.select("d", parse_day_month_year(day_month_year("d")).alias("e"))
     assert back.where(~F.col("d").eqNullSafe(F.col("e"))).count() == 0
     assert spark.range(1).select(parse_day_month_year(F.lit("5-3-2024"))).first()[0] == datetime(2024, 3, 5)
