@@ -11,6 +11,7 @@ Instalments are read as distinct rows (the feed repeats a few exactly).
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 from decimal import Decimal
 
@@ -30,7 +31,7 @@ from cuadra.functions import (
 )
 from cuadra.operators.dedup import catalog_list, catalog_names, first_arrival_transactions
 from cuadra.operators.numbering import ascending_nulls_first, continue_numbering, number_rows
-from cuadra.sources.tables import Tables
+from cuadra.sources.tables import Tables, table_path
 from cuadra.sources.warehouse import Warehouse, publish_view
 
 # Dependent-worker client type and the occupations of the recent-clients list.
@@ -237,7 +238,6 @@ def card_transaction_analysis_job(spark, source_dir, warehouse=None, load_id: st
     ``load_id`` names the load; repeating a load id replaces that load
     rather than appending it twice. Without one, each call is a new load.
     """
-    import uuid
 
     t = Tables(spark, source_dir)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
@@ -266,7 +266,6 @@ UNIQUE_TRANSACTIONS = "transacciones_unicas"
 
 def transaction_dedup_job(spark, source_dir, warehouse=None):
     """Write the first-arrival transactions of this delivery as a table."""
-    from cuadra.sources.tables import table_path
 
     t = Tables(spark, source_dir)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
@@ -282,7 +281,6 @@ def transaction_dedup_job(spark, source_dir, warehouse=None):
 def transactions_of(spark, source_dir, warehouse=None) -> DataFrame:
     """First-arrival transactions of a delivery: the persisted table when it
     was derived from this delivery, otherwise computed from the rows."""
-    from cuadra.sources.tables import table_path
 
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     done = wh.derived_for(UNIQUE_TRANSACTIONS, wh.fingerprint(table_path(source_dir, "transaccion_tarjeta_deudor")))

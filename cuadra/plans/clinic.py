@@ -14,7 +14,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions import (
@@ -22,6 +22,7 @@ from cuadra.functions import (
     as_datetime,
     clock_hour,
     clock_minutes,
+    elapsed_days,
     epoch_seconds,
     in_year,
     join_words,
@@ -38,7 +39,9 @@ from cuadra.operators.dedup import (
     unpaid,
     with_paid_flag,
 )
-from cuadra.sources.tables import Tables
+from cuadra.operators.sketches import approx_distinct, approx_quantiles
+from cuadra.sources.lifecycle import payment_method_code
+from cuadra.sources.tables import Tables, table_path
 from cuadra.sources.warehouse import Warehouse, publish_view
 
 # Posts whose doctors are left out of the revenue report.
@@ -90,7 +93,6 @@ def voucher_upsert_job(
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     delivery = None
     if batch is None:
-        from cuadra.sources.tables import table_path
 
         delivery = wh.fingerprint(table_path(source_dir, "bono_consulta"))
         if wh.step_result("bono_lotes", delivery) is not None and wh.read_snapshot(CURRENT_VOUCHERS_TABLE) is not None:
@@ -110,7 +112,6 @@ def current_vouchers_of(spark: SparkSession, source_dir: str, warehouse: Warehou
     when this delivery has been merged into it (one de-duplication per
     delivery, and period filters skip row groups of the date-sorted table),
     otherwise computed from the delivered rows."""
-    from cuadra.sources.tables import table_path
 
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     merged = wh.step_result("bono_lotes", wh.fingerprint(table_path(source_dir, "bono_consulta")))
@@ -502,7 +503,6 @@ def top_doctors_by_revenue(vouchers: DataFrame, medico: DataFrame, as_of: dateti
     )
     grand_total = revenue.agg(F.sum("total")).scalar()
     top = revenue.orderBy(F.col("total").desc(), F.col("rut_med").asc_nulls_first()).limit(k)
-    from pyspark.sql import Window
 
     ranked = top.withColumn(
         "puesto",
@@ -532,7 +532,6 @@ def as_of_value(as_of) -> datetime:
 
 def approx_distinct_patients_by_doctor(bono_consulta: DataFrame) -> DataFrame:
     """Estimated distinct patients per doctor over every stored row."""
-    from cuadra.operators.sketches import approx_distinct
 
     return bono_consulta.groupBy("rut_med").agg(
         approx_distinct("pac_run").cast("bigint").alias("pacientes_aprox"),
@@ -546,7 +545,6 @@ def approx_distinct_patients_by_doctor_job(spark, source_dir):
 
 def approx_cost_quantiles_by_specialty(vouchers: DataFrame) -> DataFrame:
     """Estimated median and 90th percentile of cost per specialty."""
-    from cuadra.operators.sketches import approx_quantiles
 
     costed = vouchers.where(F.col("costo").isNotNull())
     per_specialty = costed.groupBy("esp_id").agg(
@@ -567,8 +565,6 @@ def payment_delay_by_method(vouchers: DataFrame, pagos: DataFrame) -> DataFrame:
     """Per visit month and coded method of the first payment: paid
     vouchers, mean and largest days from visit to first payment, and how
     many were paid within 30 days. Sizes collection follow-up."""
-    from cuadra.functions import elapsed_days
-    from cuadra.sources.lifecycle import payment_method_code
 
     first = (
         pagos.distinct()

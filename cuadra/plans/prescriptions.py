@@ -11,6 +11,7 @@ reports how many it admitted.
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,7 +166,6 @@ def offered_rows(t: Tables, contracts: dict[str, TableContract]) -> dict[str, Da
 def prescriptions_schema_build_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
     """Create the schema, apply the migrations, load what the clinic tables
     provide, and report per table its final shape and admitted rows."""
-    import copy
 
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     contracts = copy.deepcopy(SCHEMA)
