@@ -2,9 +2,9 @@
 checks, built as typed Parquet tables, then migrated.
 
 Table contracts are data. Building the schema writes each table empty with
-its declared types and records its constraints; each migration rewrites the
-affected table with its new shape (a new snapshot) and updates the recorded
-constraints. Rows that the clinic tables already hold (specialties,
+its declared types and records its constraints; each column migration
+rewrites the affected table with its new shape (a new snapshot), and each
+constraint migration updates the recorded constraints. Rows that the clinic tables already hold (specialties,
 patients, doctors) are then offered to the final contract, and each table
 reports how many it admitted.
 """
@@ -175,10 +175,12 @@ def prescriptions_schema_build_job(spark: SparkSession, source_dir: str, warehou
     for step in MIGRATIONS:
         table, kind, arg = step
         migrate(contracts, step)
+        if kind not in ("drop_columns", "add_columns"):
+            continue  # a constraint change rewrites no data; rows are checked when offered
         frame = tables[table]
         if kind == "drop_columns":
             frame = frame.drop(*arg)
-        elif kind == "add_columns":
+        else:
             frame = add_columns(frame, [(n, k) for n, k, _ in arg])
         tables[table] = wh.write_snapshot(frame, f"recetas/{table}")
 
