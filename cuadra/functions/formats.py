@@ -20,6 +20,10 @@ SPANISH_MONTHS = [
 ]
 
 
+# Spanish month abbreviations, January to December, as printed in short dates.
+SPANISH_MONTH_ABBREVIATIONS = ["ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic"]
+
+
 def grouped(n: Column | str, sep: str = ".") -> Column:
     """Integer digits grouped in threes: ``1234000`` gives ``1.234.000``."""
     text = F.format_number(col_(n), 0)
@@ -72,6 +76,43 @@ def money(
     )
 
 
+def number(x: Column | str, digits: int, sep: str = ".") -> Column:
+    """Right-aligned grouped integer (mask ``9,999`` for ``digits=4``):
+    rounded half away from zero, a sign position, ``#`` fill on overflow."""
+    x = col_(x)
+    whole = F.round(x.cast("decimal(38,6)"), 0).cast("decimal(38,0)")
+    width = digits + (digits - 1) // 3 + 1
+    text = F.concat(F.when(whole < 0, F.lit("-")).otherwise(F.lit("")), grouped(F.abs(whole), sep))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.abs(whole) > 10**digits - 1, F.lit("#" * width))
+        .otherwise(F.lpad(text, width, " "))
+    )
+
+
+def fixed_decimal(x: Column | str, int_digits: int = 4, scale: int = 2, point: str = ",") -> Column:
+    """Right-aligned fixed-point number (mask ``9990.00``): at least one
+    integer digit, ``scale`` decimals rounded half away from zero, a sign
+    position, ``#`` fill on overflow. ``0.5`` gives ``    0,50``."""
+    x = col_(x)
+    rounded = F.round(x.cast("decimal(38,10)"), scale)
+    width = int_digits + scale + 2
+    digits = F.abs(rounded).cast(f"decimal(38,{scale})").cast("string")
+    text = F.concat(F.when(rounded < 0, F.lit("-")).otherwise(F.lit("")), F.translate(digits, ".", point))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.abs(rounded) >= 10**int_digits, F.lit("#" * width))
+        .otherwise(F.lpad(text, width, " "))
+    )
+
+
+def spanish_short_date(d: Column | str) -> Column:
+    """``03.may.2024``: day, lower-case Spanish month abbreviation, year."""
+    d = col_(d)
+    months = F.array(*[F.lit(m) for m in SPANISH_MONTH_ABBREVIATIONS])
+    return F.concat_ws(".", F.date_format(d, "dd"), F.element_at(months, F.month(d)), F.date_format(d, "yyyy"))
+
+
 def day_month_year(d: Column | str, sep: str = "-", year_digits: int = 4) -> Column:
     """``DD-MM-YYYY`` (or another separator, or a two-digit year)."""
     year = "yyyy" if year_digits == 4 else "yy"

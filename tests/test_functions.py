@@ -89,3 +89,20 @@ def test_periods_ignore_daylight_saving(spark):
     row = df.select(elapsed_days("b", "a"), day_start("a"), hour_start("a"), month_start("a")).first()
     assert row[0] == 1.0
     assert row[1] == datetime(2020, 9, 6) and row[2] == datetime(2020, 9, 6) and row[3] == datetime(2020, 9, 1)
+
+
+def test_plain_and_fixed_point_masks(spark):
+    from cuadra.functions import fixed_decimal, number
+
+    got = evaluate(spark, [Decimal("4321.5"), Decimal("-7"), Decimal("10000"), None], "decimal(12,1)", lambda c: number(c, 4))
+    assert got == [" 4.322", "    -7", "######", None]
+    got = evaluate(spark, [Decimal("0.5"), Decimal("12.345"), Decimal("-1.005"), Decimal("10000")], "decimal(12,4)",
+                   fixed_decimal)
+    assert got == ["    0,50", "   12,35", "   -1,01", "########"]
+
+
+def test_spanish_short_date(spark):
+    from cuadra.functions import spanish_short_date
+
+    assert evaluate(spark, [datetime(2024, 5, 3), datetime(2024, 12, 31)], "timestamp_ntz", spanish_short_date) == [
+        "03.may.2024", "31.dic.2024"]
