@@ -610,3 +610,37 @@ def doctor_workload_by_unit(vouchers: DataFrame, medico: DataFrame, catalogo: Da
 def doctor_workload_by_unit_job(spark, source_dir):
     t = Tables(spark, source_dir)
     return doctor_workload_by_unit(current_vouchers_of(spark, source_dir), t.medico, t.catalogo)
+
+
+def voucher_correction_report(bono_consulta: DataFrame) -> DataFrame:
+    """Per registration month: later versions of vouchers, how many change
+    the cost or the specialty, and the net cost change, to audit corrections
+    before billing.
+
+    Versions are the distinct rows per voucher in registration order (ties
+    in the current-voucher order); each is compared with the previous one by
+    a window partitioned by voucher, whose partitions hold a few rows each.
+    """
+    versions = bono_consulta.where(F.col("id_bono").isNotNull() & F.col("fecha_registro").isNotNull()).distinct()
+    rest = [c for c in versions.columns if c not in ("id_bono", "fecha_registro", "costo")]
+    order = [F.col("fecha_registro").asc(), F.col("costo").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest]]
+    w = Window.partitionBy("id_bono").orderBy(*order)
+    ranked = versions.select(
+        "fecha_registro", "costo", "esp_id",
+        F.row_number().over(w).alias("_version"),
+        F.lag("costo").over(w).alias("_costo_previo"),
+        F.lag("esp_id").over(w).alias("_esp_previa"),
+    ).where(F.col("_version") > 1)
+    cost_changed = ~F.col("costo").eqNullSafe(F.col("_costo_previo"))
+    specialty_changed = ~F.col("esp_id").eqNullSafe(F.col("_esp_previa"))
+    return ranked.groupBy(month_start("fecha_registro").alias("mes")).agg(
+        F.count(F.lit(1)).alias("versiones_posteriores"),
+        F.count_if(cost_changed | specialty_changed).alias("correcciones"),
+        F.count_if(cost_changed).alias("cambios_costo"),
+        F.count_if(specialty_changed).alias("cambios_especialidad"),
+        F.coalesce(F.sum(F.col("costo") - F.col("_costo_previo")), F.lit(0)).cast("bigint").alias("delta_costo"),
+    )
+
+
+def voucher_correction_report_job(spark, source_dir):
+    return voucher_correction_report(Tables(spark, source_dir).bono_consulta)

@@ -194,3 +194,20 @@ SELECT g.uni_id, u.unidad, CAST(g.mes AS TIMESTAMP) AS mes, CAST(medicos AS BIGI
        CAST(bonos AS BIGINT) AS bonos, CAST(pacientes AS BIGINT) AS pacientes, CAST(total AS BIGINT) AS total
 FROM g LEFT JOIN units u ON u.codigo = g.uni_id
 """
+
+VOUCHER_CORRECTION_REPORT_SQL = """
+WITH v AS (SELECT DISTINCT * FROM bono_consulta WHERE id_bono IS NOT NULL AND fecha_registro IS NOT NULL),
+r AS (SELECT fecha_registro, costo, esp_id,
+             row_number() OVER w AS version, lag(costo) OVER w AS costo_previo, lag(esp_id) OVER w AS esp_previa
+      FROM v
+      WINDOW w AS (PARTITION BY id_bono ORDER BY fecha_registro ASC, costo ASC NULLS FIRST, pac_run ASC NULLS FIRST,
+                   rut_med ASC NULLS FIRST, esp_id ASC NULLS FIRST, fecha_bono ASC NULLS FIRST,
+                   hr_consulta ASC NULLS FIRST))
+SELECT CAST(date_trunc('month', fecha_registro) AS TIMESTAMP) AS mes, CAST(count(*) AS BIGINT) AS versiones_posteriores,
+       CAST(count(*) FILTER (WHERE costo IS DISTINCT FROM costo_previo OR esp_id IS DISTINCT FROM esp_previa) AS BIGINT)
+           AS correcciones,
+       CAST(count(*) FILTER (WHERE costo IS DISTINCT FROM costo_previo) AS BIGINT) AS cambios_costo,
+       CAST(count(*) FILTER (WHERE esp_id IS DISTINCT FROM esp_previa) AS BIGINT) AS cambios_especialidad,
+       CAST(coalesce(sum(costo - costo_previo), 0) AS BIGINT) AS delta_costo
+FROM r WHERE version > 1 GROUP BY 1
+"""

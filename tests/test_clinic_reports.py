@@ -21,6 +21,7 @@ CASES = [
     (clinic.top_doctors_by_revenue_job, clinic_sql.TOP_DOCTORS_BY_REVENUE_SQL),
     (clinic.payment_delay_by_method_job, clinic_sql.PAYMENT_DELAY_BY_METHOD_SQL),
     (clinic.doctor_workload_by_unit_job, clinic_sql.DOCTOR_WORKLOAD_BY_UNIT_SQL),
+    (clinic.voucher_correction_report_job, clinic_sql.VOUCHER_CORRECTION_REPORT_SQL),
 ]
 
 
