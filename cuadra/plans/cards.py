@@ -1,6 +1,10 @@
 """Card issuer reports: holders (deudores), cards, purchases, instalments
 and branches.
 
+Instalments repeat a few rows exactly; reports take *instalments*, the
+distinct rows, and jobs pass ``instalments_of``, a per-delivery table
+written on first use so each delivery is made distinct once.
+
 Purchases are re-sent by the source; every report reads them through the
 first-arrival rule (``operators.dedup.first_arrival_transactions``): report
 functions take *transactions*, one row per transaction number, and jobs
@@ -133,7 +137,7 @@ def top_card_mean(instalments: DataFrame, tarjeta_deudor: DataFrame):
 def debtor_analysis(
     deudor: DataFrame,
     tarjeta_deudor: DataFrame,
-    cuota_tarjetas: DataFrame,
+    instalments: DataFrame,
     catalogo: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
@@ -143,7 +147,6 @@ def debtor_analysis(
     number), so a card with many purchases contributes a bounded number of
     rows to the joins that follow.
     """
-    instalments = cuota_tarjetas.distinct()
     ceiling = top_card_mean(instalments, tarjeta_deudor)
     excluded = deudor.where(F.col("cod_ocupacion").isin(*EXCLUDED_OCCUPATIONS)).select("numrun")
     occupations = catalog_list(catalogo, "OCUPACION")
@@ -185,7 +188,8 @@ def debtor_analysis(
 
 def debtor_analysis_job(spark, source_dir, as_of=None):
     t = Tables(spark, source_dir)
-    result = debtor_analysis(t.deudor, t.tarjeta_deudor, t.cuota_tarjetas, t.catalogo, _as_of(as_of))
+    instalments = instalments_of(spark, source_dir)
+    result = debtor_analysis(t.deudor, t.tarjeta_deudor, instalments, t.catalogo, _as_of(as_of))
     return publish_view(result, "vw_analisis_deudores_periodo")
 
 
@@ -278,6 +282,22 @@ def transaction_dedup_job(spark, source_dir, warehouse=None):
     return table
 
 
+DISTINCT_INSTALMENTS = "cuotas_distintas"
+
+
+def instalments_of(spark, source_dir, warehouse=None) -> DataFrame:
+    """Distinct instalment rows of a delivery, written once per delivery
+    (on first use) and read back by every instalment report."""
+    wh = warehouse or Warehouse.for_source(spark, source_dir)
+    delivery = wh.fingerprint(table_path(source_dir, "cuota_tarjetas"))
+    done = wh.derived_for(DISTINCT_INSTALMENTS, delivery)
+    if done is not None:
+        return done
+    table = wh.overwrite(Tables(spark, source_dir).cuota_tarjetas.distinct(), DISTINCT_INSTALMENTS)
+    wh.record_derived(DISTINCT_INSTALMENTS, delivery)
+    return table
+
+
 def transactions_of(spark, source_dir, warehouse=None) -> DataFrame:
     """First-arrival transactions of a delivery: the persisted table when it
     was derived from this delivery, otherwise computed from the rows."""
@@ -330,8 +350,8 @@ def instalment_schedule_check_job(spark, source_dir):
     return instalment_schedule_check(transactions_of(spark, source_dir), t.cuota_tarjetas)
 
 
-def outstanding_card_debt(cuota_tarjetas: DataFrame, tarjeta_deudor: DataFrame, as_of: datetime) -> DataFrame:
-    pending = cuota_tarjetas.distinct().where(F.col("fecha_venc_cuota") >= ts_lit(as_of))
+def outstanding_card_debt(instalments: DataFrame, tarjeta_deudor: DataFrame, as_of: datetime) -> DataFrame:
+    pending = instalments.where(F.col("fecha_venc_cuota") >= ts_lit(as_of))
     per_card = pending.groupBy("nro_tarjeta").agg(
         F.count(F.lit(1)).alias("cuotas_pendientes"),
         F.sum("valor_cuota").alias("deuda_pendiente"),
@@ -350,7 +370,7 @@ def outstanding_card_debt(cuota_tarjetas: DataFrame, tarjeta_deudor: DataFrame,
 
 def outstanding_card_debt_job(spark, source_dir, as_of=None):
     t = Tables(spark, source_dir)
-    return outstanding_card_debt(t.cuota_tarjetas, t.tarjeta_deudor, _as_of(as_of))
+    return outstanding_card_debt(instalments_of(spark, source_dir), t.tarjeta_deudor, _as_of(as_of))
 
 
 def branch_monthly_summary(transacciones: DataFrame, sucursal: DataFrame) -> DataFrame:
@@ -371,8 +391,8 @@ def branch_monthly_summary_job(spark, source_dir):
     return branch_monthly_summary(transactions_of(spark, source_dir), t.sucursal)
 
 
-def instalments_due_by_month(cuota_tarjetas: DataFrame) -> DataFrame:
-    rows = cuota_tarjetas.distinct().where(F.col("fecha_venc_cuota").isNotNull())
+def instalments_due_by_month(instalments: DataFrame) -> DataFrame:
+    rows = instalments.where(F.col("fecha_venc_cuota").isNotNull())
     monthly = rows.groupBy(month_start("fecha_venc_cuota").alias("mes")).agg(
         F.count(F.lit(1)).alias("cuotas"),
         F.sum("valor_cuota").alias("monto"),
@@ -389,14 +409,14 @@ def instalments_due_by_month(cuota_tarjetas: DataFrame) -> DataFrame:
 
 
 def instalments_due_by_month_job(spark, source_dir):
-    return instalments_due_by_month(Tables(spark, source_dir).cuota_tarjetas)
+    return instalments_due_by_month(instalments_of(spark, source_dir))
 
 
 def debtor_profile(
     deudor: DataFrame,
     tarjeta_deudor: DataFrame,
     transacciones: DataFrame,
-    cuota_tarjetas: DataFrame,
+    instalments: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
     """Per holder: cards, total limit, last year's purchases and debt not
@@ -408,7 +428,7 @@ def debtor_profile(
         .agg(F.count(F.lit(1)).alias("compras"), F.sum("monto_total_transaccion").alias("monto"))
     )
     debt = (
-        cuota_tarjetas.distinct()
+        instalments
         .where(F.col("fecha_venc_cuota") >= ts_lit(as_of))
         .groupBy("nro_tarjeta")
         .agg(F.sum("valor_cuota").alias("deuda"))
@@ -435,7 +455,9 @@ def debtor_profile(
 
 def debtor_profile_job(spark, source_dir, as_of=None):
     t = Tables(spark, source_dir)
-    return debtor_profile(t.deudor, t.tarjeta_deudor, transactions_of(spark, source_dir), t.cuota_tarjetas, _as_of(as_of))
+    return debtor_profile(
+        t.deudor, t.tarjeta_deudor, transactions_of(spark, source_dir), instalments_of(spark, source_dir), _as_of(as_of)
+    )
 
 
 def heavy_hitter_cards(transacciones: DataFrame, share: float = 0.001) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions import ts_lit
 from cuadra.operators.numbering import ascending_nulls_first, identity_keys, number_rows
-from cuadra.plans.cards import ANALYSIS_TABLE, analysis_rows, append_numbered_batch, transactions_of
+from cuadra.plans.cards import ANALYSIS_TABLE, analysis_rows, append_numbered_batch, instalments_of, transactions_of
 from cuadra.sources.tables import Tables
 from cuadra.sources.warehouse import Warehouse
 
@@ -31,15 +31,14 @@ def identity_keys_job(spark: SparkSession, source_dir: str, start: int = 460, st
     return payment_identity_keys(Tables(spark, source_dir).pagos, start, step)
 
 
-def instalment_row_numbers(cuota_tarjetas: DataFrame) -> DataFrame:
+def instalment_row_numbers(instalments: DataFrame) -> DataFrame:
     """Distinct instalment rows numbered 1..n without gaps."""
-    rows = cuota_tarjetas.distinct()
-    numbered = number_rows(rows, ascending_nulls_first(INSTALMENT_ORDER), name="num")
-    return numbered.select("num", *cuota_tarjetas.columns)
+    numbered = number_rows(instalments, ascending_nulls_first(INSTALMENT_ORDER), name="num")
+    return numbered.select("num", *instalments.columns)
 
 
 def global_row_number_job(spark, source_dir):
-    return instalment_row_numbers(Tables(spark, source_dir).cuota_tarjetas)
+    return instalment_row_numbers(instalments_of(spark, source_dir))
 
 
 def sequence_keys_job(spark, source_dir, warehouse: Warehouse | None = None, split: datetime = SEQUENCE_SPLIT):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions import as_datetime, clock_minutes, elapsed_days, ts_lit, year_range
 from cuadra.operators.dedup import current_vouchers, with_paid_flag
+from cuadra.plans.cards import instalments_of
 from cuadra.sources.tables import Tables
 from cuadra.sources.warehouse import Warehouse, checkpoint_root
 
@@ -95,10 +96,10 @@ def unpaid_voucher_model_job(spark: SparkSession, source_dir: str, as_of=None, w
 SEGMENT_FEATURES = ["cuota_media", "cuotas", "cupo_total", "tarjetas"]
 
 
-def debtor_features(deudor: DataFrame, tarjeta_deudor: DataFrame, cuota_tarjetas: DataFrame) -> DataFrame:
+def debtor_features(deudor: DataFrame, tarjeta_deudor: DataFrame, instalments: DataFrame) -> DataFrame:
     """Per debtor with cards: mean instalment, instalment count, total limit
     and number of cards. Instalments are reduced per card first."""
-    per_card = cuota_tarjetas.distinct().groupBy("nro_tarjeta").agg(
+    per_card = instalments.groupBy("nro_tarjeta").agg(
         F.sum("valor_cuota").alias("suma"), F.count("valor_cuota").alias("n")
     )
     cards = tarjeta_deudor.select("numrun", "nro_tarjeta", "cupo_disp_compra").join(per_card, "nro_tarjeta", "left")
@@ -129,6 +130,7 @@ def debtor_segmentation(features: DataFrame, k: int = 4, seed: int = 11) -> tupl
 def debtor_segmentation_job(spark, source_dir, k: int = 4, warehouse: Warehouse | None = None):
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     t = Tables(spark, source_dir)
-    segmented, model = debtor_segmentation(debtor_features(t.deudor, t.tarjeta_deudor, t.cuota_tarjetas), k)
+    instalments = instalments_of(spark, source_dir, wh)
+    segmented, model = debtor_segmentation(debtor_features(t.deudor, t.tarjeta_deudor, instalments), k)
     model.write().overwrite().save(wh.path("modelos/segmentos_deudores"))
     return segmented

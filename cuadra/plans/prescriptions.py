@@ -4,9 +4,9 @@ checks, built as typed Parquet tables, then migrated.
 Table contracts are data. Building the schema writes each table empty with
 its declared types and records its constraints; each column migration
 rewrites the affected table with its new shape (a new snapshot), and each
-constraint migration updates the recorded constraints. Rows that the clinic tables already hold (specialties,
-patients, doctors) are then offered to the final contract, and each table
-reports how many it admitted.
+constraint migration updates the recorded constraints. Rows that the
+clinic tables already hold (specialties, patients, doctors) are then offered
+to the final contract, and each table reports how many it admitted.
 """
 
 from __future__ import annotations
