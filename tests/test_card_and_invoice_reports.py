@@ -42,3 +42,17 @@ def test_reports_read_the_persisted_transactions(spark, sf_mid, scratch_dir):
                        cards_sql.CARD_TRANSACTION_ANALYSIS_SQL, sf_mid)
     plan = cards.transactions_of(spark, sf_mid, wh)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and cards.UNIQUE_TRANSACTIONS in plan
+
+
+def test_instalments_are_made_distinct_once_per_delivery(spark, sf_mid, scratch_dir):
+    from cuadra.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch_dir}/instalments")
+    first = cards.instalments_of(spark, sf_mid, wh)
+    again = cards.instalments_of(spark, sf_mid, wh)
+    assert first.inputFiles() == again.inputFiles()
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and cards.DISTINCT_INSTALMENTS in plan
+    raw = spark.read.parquet(f"{sf_mid}/cuota_tarjetas.parquet")
+    assert again.count() == raw.distinct().count()
+    assert_matches_sql(cards.instalments_due_by_month(again), cards_sql.INSTALMENTS_DUE_BY_MONTH_SQL, sf_mid)
