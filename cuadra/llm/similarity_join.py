@@ -15,7 +15,8 @@ comparing all texts:
    light sets that are large enough to link with a heavy one. The boundary
    between light and heavy is the size at which enumerating subsets begins to
    cost more than scanning lists of the mean length found in these texts.
-3. Candidates are checked exactly on their full sets. Large groups of alike
+3. Candidates that share enough leading shingles for their sizes are checked
+   exactly on their full sets. Large groups of alike
    texts are first joined through single representatives; only sets of one
    list that are still in different components are then paired.
 
@@ -24,12 +25,11 @@ Equal sets are one set throughout, so copies never meet each other.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadra.llm.components import connected_components
@@ -38,8 +38,9 @@ from cuadra.llm.word_hash import mix, shingle_sets, text_buffer
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-#: Reading one entry of an inverted list, against writing one signature.
-SCAN_COST = 0.1
+#: Reading one entry of an inverted list and judging the candidate it gives,
+#: against writing one signature.
+SCAN_COST = 1.0
 #: At most so many frequent shingles are sent to every task (12 bytes each).
 MAX_FREQUENT = 1 << 20
 #: Signatures that one task sorts at a time.
@@ -65,7 +66,7 @@ def _summarise(words: int):
         values = np.sort(np.concatenate(block)) if block else np.zeros(0, np.uint64)
         at = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
         counts = np.diff(np.append(at, len(values)))
-        many = counts > 2
+        many = counts > 1
         return pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()),
              pa.array([values[at[many]].tobytes()], pa.binary()),
@@ -286,10 +287,17 @@ def similar_groups(
 
     counts = summary.where("repeated is not null").select("repeated", "counts").mapInArrow(_unpack_counts, "key long, n long")
     counts = scratch.save(counts.groupBy("key").agg(F.sum("n").alias("n")), "counts")
-    seen = counts.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))).first()
+    # Few different counts exist; their histogram gives the lowest count for
+    # which the frequent shingles stay within the limit.
+    by_count = Window.orderBy(F.desc("n"))
+    levels = counts.groupBy("n").agg(F.count("*").alias("keys")).withColumn("running", F.sum("keys").over(by_count))
+    least = levels.where(F.col("running") <= MAX_FREQUENT).agg(F.min("n")).first()[0]
+    frequent = counts.where(F.col("n") >= F.lit(least)).toArrow()
+    # Leads hold the other shingles: their mean list is what a heavy set scans.
+    rest = counts.where((F.col("n") < F.lit(least)) | F.lit(least).isNull())
+    seen = rest.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))).first()
     mean_list = ((seen[1] or 0) + total - (seen[0] or 0)) / max(total, 1)
     light = light_boundary(mean_list, percent)
-    frequent = counts.where(F.col("n") > max(20, math.ceil(total / MAX_FREQUENT))).toArrow()
     order = spark.sparkContext.broadcast(
         _Order(frequent["key"].to_numpy().view(np.uint64).copy(), frequent["n"].to_numpy().copy())
     )
@@ -303,49 +311,58 @@ def similar_groups(
     columns = ("bucket", "keys", "sets", "sizes")
     rare = packed.where("part = 'rare'").select(*columns).groupBy("bucket").applyInArrow(_by_bucket, schema)
     long_lists = packed.where("part = 'frequent'").select(*columns).mapInArrow(_unpack_postings, schema)
-    lists = scratch.save(rare.union(long_lists), "lists")
+    lists = scratch.save(rare.union(long_lists.distinct()), "lists")
     scratch.discard("signatures", "counts")
 
-    # Lists with the same members lead to the same pairs: one of them is enough.
+    # Lists with the same members lead to the same pairs: one stands for all.
     by_key = lists.groupBy("key").agg(
         F.count("*").alias("members"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("content")
     )
-    kept = by_key.where("members > 1").groupBy("members", "content").agg(F.min("key").alias("key")).select("key")
-    lists = scratch.save(lists.join(kept, "key").distinct(), "distinct-lists")
-    # The least changed text of a group is in the most lists.
-    weights = lists.groupBy("set_id").agg(F.count("*").alias("weight"))
+    kept = by_key.where("members > 1").groupBy("members", "content").agg(F.min("key").alias("key"), F.count("*").alias("keys"))
+    lists = scratch.save(lists.join(kept.select("key", "keys"), "key"), "distinct-lists")
     scratch.discard("lists")
 
-    wanted = lists.select("set_id").distinct().join(sets, "set_id").select("set_id", F.col("first_id").alias("doc_id"))
-    wanted = scratch.save(wanted, "wanted")
-    if wanted.count() <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    found = texts.join(wanted, "doc_id").select("set_id", "text")
-    members = scratch.save(found.mapInArrow(_full_sets(words), "set_id long, members binary"), "members")
-
     def check(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) that link, judged on their full sets."""
+        pairs = scratch.save(pairs.select("a", "b"), f"{name}-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+        wanted = scratch.save(wanted.select("set_id", F.col("first_id").alias("doc_id")), f"{name}-wanted")
+        if wanted.count() <= MAX_BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
+        found = texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(_full_sets(words), "set_id long, members binary")
+        members = scratch.save(found.dropDuplicates(["set_id"]), f"{name}-members")
         left = members.select(F.col("set_id").alias("a"), F.col("members").alias("x"))
         right = members.select(F.col("set_id").alias("b"), F.col("members").alias("y"))
         joined = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-        return scratch.save(joined.mapInArrow(_linked(percent), "a long, b long"), name)
-
-    fits = F.col("n") * 100 >= F.col("other_n") * percent
-    fits &= F.col("other_n") * 100 >= F.col("n") * percent
+        links = scratch.save(joined.mapInArrow(_linked(percent), "a long, b long"), name)
+        scratch.discard(f"{name}-pairs", f"{name}-wanted", f"{name}-members")
+        return links
+
+    # Linked sets of sizes m and n share this many leading shingles at least.
+    low, high = F.least("n", "other_n"), F.greatest("n", "other_n")
+    overlap = F.ceil((low + high) * percent / F.lit(100 + percent) - 1e-9)
+    least_shared = overlap + 1 - F.ceil(high * percent / F.lit(100) - 1e-9)
+    least_shared = F.when(high <= light, least_shared * (least_shared + 1) / 2).otherwise(least_shared)
+    fits = low * 100 >= high * percent
     # First one representative for each set: large groups of alike texts join.
+    # The least changed text of a group is in the most lists.
+    weights = lists.groupBy("set_id").agg(F.sum("keys").alias("weight"))
     head = lists.join(weights, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id", "n")).alias("head"))
-    stars = lists.join(head, "key").select("set_id", "n", "head", F.col("head.n").alias("other_n"))
-    stars = stars.where(fits & F.expr("set_id <> head.set_id")).groupBy("set_id").agg(F.max("head").alias("head"))
-    links = check(stars.select(F.col("set_id").alias("a"), F.col("head.set_id").alias("b")), "star-links")
+    stars = lists.join(head, "key").select(F.col("set_id").alias("a"), "n", "keys", F.col("head.set_id").alias("b"), F.col("head.n").alias("other_n"))
+    stars = stars.where(fits & F.expr("a <> b")).groupBy("a", "b", "n", "other_n").agg(F.sum("keys").alias("shared"))
+    stars = stars.where(F.col("shared") * 2 >= least_shared).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    links = check(stars, "star-links")
     joined = connected_components(links, scratch, "stars")
 
     # Then every pair of a list that is not in one component yet.
     known = lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-    known = known.select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    known = known.select("key", "keys", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
     open_keys = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     known = scratch.save(known.join(open_keys.select("key"), "key"), "open-lists")
     other = known.select("key", F.col("set_id").alias("b"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    pairs = known.join(other, "key").where(fits & F.expr("set_id < b and component <> other_component"))
-    more = check(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "other-links")
+    pairs = known.withColumnRenamed("set_id", "a").join(other, "key").where(fits & F.expr("a < b and component <> other_component"))
+    pairs = pairs.groupBy("a", "b", "n", "other_n").agg(F.sum("keys").alias("shared")).where(F.col("shared") >= least_shared)
+    more = check(pairs, "other-links")
     components = connected_components(links.union(more), scratch, "all")
 
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
