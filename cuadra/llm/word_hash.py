@@ -59,7 +59,7 @@ class _Powers:
         return self.up, self.down
 
 
-_POWERS = _Powers()
+POWERS = _Powers()
 
 
 def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +79,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + _BLOCK)))
         low, high = starts[first], ends[last - 1] + 1
-        up, down = _POWERS.get(int(high - low))
+        up, down = POWERS.get(int(high - low))
         terms = _BYTE[raw[low:high]] * up[: high - low]
         sums = np.cumsum(terms, dtype=np.uint64)
         s, e = starts[first:last] - low, ends[first:last] - low
