@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from cuadra.llm.decontamination import find_contamination
 from cuadra.llm.html_text import extract_pages
+from cuadra.llm.packing import pack_documents
+from cuadra.llm.repeated_passages import repeat_digests
 from cuadra.llm.sharding import shard_by_slots
 from cuadra.llm.similarity_join import similar_groups
+from cuadra.llm.storage import Scratch
+from cuadra.llm.token_files import read_token_index, write_token_files
+from cuadra.llm.tokens import tokenizer_file
+from cuadra.llm.topk_search import top_neighbours
+from cuadra.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,3 +52,32 @@ def benchmark_hits_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article text of every page."""
     return extract_pages(_table(spark, source_dir, "pages"))
+
+
+def nearest_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return top_neighbours(_table(spark, source_dir, "embeddings"))
+
+
+def token_files_job(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token-id files and index them from what was written."""
+    path = f"{Scratch(spark, 'token-files').root}/ids"
+    write_token_files(_table(spark, source_dir, "documents"), path, tokenizer or tokenizer_file())
+    return read_token_index(spark, path)
+
+
+def packed_documents_job(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens."""
+    return pack_documents(_table(spark, source_dir, "documents"), tokenizer or tokenizer_file())
+
+
+def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of every document without passages that occur earlier."""
+    return repeat_digests(_table(spark, source_dir, "documents"))
+
+
+def toxic_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, by a chain fitted on the labelled ones."""
+    documents = _table(spark, source_dir, "documents")
+    chain = train_toxicity(documents, _table(spark, source_dir, "labels"))
+    return score_toxicity(documents.select("doc_id", "text"), chain).drop("text")

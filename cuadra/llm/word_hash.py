@@ -62,10 +62,13 @@ class _Powers:
 POWERS = _Powers()
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space, A-Z lower-cased)
-    in order, and for each text the index of its first word (n + 1 values)."""
-    space = WHITE_SPACE[raw]
+def word_hashes(
+    raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, prefix: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (runs without separators, A-Z lower-cased) in order,
+    and for each text the index of its first word (n + 1 values). With ``prefix``
+    only so many bytes of each word count."""
+    space = separators[raw]
     text_start = np.zeros(len(raw) + 1, dtype=bool)
     text_start[offsets] = True
     begins = ~space
@@ -74,6 +77,8 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = ~space
     ends[:-1] &= space[1:] | text_start[1:-1]
     ends = np.flatnonzero(ends)
+    if prefix:
+        ends = np.minimum(ends, starts + prefix - 1)
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
