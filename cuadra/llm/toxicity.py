@@ -128,7 +128,7 @@ class Chain:
         return np.unique(np.concatenate([m.words for m in self.models])) if self.models else np.zeros(0, np.uint64)
 
 
-def fit_chain(rows: tuple, n: int, targets: dict[str, np.ndarray], precision: float = 0.95) -> Chain:
+def fit_chain(rows: tuple, n: int, targets: dict[str, np.ndarray], precision: float = 0.99) -> Chain:
     """Fit the categories in order. The threshold is the lowest at which the last
     category's out-of-fold predictions reach ``precision``."""
     chain, earlier = Chain(list(targets)), np.zeros((n, 0))
