@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.llm.word_hash import text_buffer
+from cuadra.llm.word_hash import small_batches, text_buffer
 
 WINDOW_WORDS = 13
 #: Test items are scanned for in parts of at most so many bytes each, as every
@@ -91,7 +91,7 @@ def _scan(windows):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = len(windows.value.automaton()) > 0
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             raw, offsets = text_buffer(batch.column(2))
             counts, found = [], []
             for a, b in zip(offsets[:-1], offsets[1:]):

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.storage import Scratch
-from cuadra.llm.word_hash import POWERS, mix, text_buffer
+from cuadra.llm.word_hash import POWERS, mix, small_batches, text_buffer
 
 LENGTH = 100
 GRAM = 32
@@ -39,6 +39,8 @@ SIDE = LENGTH - GRAM
 COMMON = 2_000
 #: Anchors that one task sorts at a time.
 BUCKET_ROWS = 1_000_000
+#: Anchors whose surroundings are cut out, and compared, at a time.
+CONTEXT_ROWS = 20_000
 #: Tables of positions are broadcast only up to so many numbers.
 MAX_BROADCAST_NUMBERS = 8_000_000
 _BLOCK = 1 << 20
@@ -94,7 +96,7 @@ def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
 
 def _anchor_rows(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             raw, offsets = text_buffer(batch.column(1))
             at, grams = anchors(raw, offsets)
             if not len(at):
@@ -134,15 +136,15 @@ def _context_rows(buckets: int):
     """The surroundings of each repeated anchor, packed by gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             raw, offsets = text_buffer(batch.column(1))
             docs = batch.column(0).to_numpy()
             padded = np.concatenate([np.zeros(SIDE, np.uint8), raw, np.zeros(LENGTH, np.uint8)])
             lists = batch.column(2)
             places = lists.flatten().to_numpy().astype(np.int64)
             text = np.repeat(np.arange(len(docs)), lists.value_lengths().to_numpy())
-            for low in range(0, len(places), 100_000):
-                place, own = places[low : low + 100_000], text[low : low + 100_000]
+            for low in range(0, len(places), CONTEXT_ROWS):
+                place, own = places[low : low + CONTEXT_ROWS], text[low : low + CONTEXT_ROWS]
                 common, place = place < 0, np.where(place < 0, -1 - place, place)
                 at = offsets[own] + place
                 left = np.minimum(place, SIDE)
@@ -298,6 +300,7 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
     with_places = texts.select("doc_id", "text").join(_small(places, held), "doc_id")
     contexts = with_places.dropDuplicates(["doc_id"]) if sizes.count() > sizes.select("doc_id").distinct().count() else with_places
     packed = ", ".join(f"{name} binary" for name in ("grams", "docs", "places", "lefts", "rights", "before", "after"))
+    buckets = max(buckets, held // CONTEXT_ROWS)
     contexts = contexts.select("doc_id", "text", "places").mapInArrow(_context_rows(buckets), f"bucket int, {packed}")
     marks = contexts.groupBy("bucket").applyInArrow(_marks, "doc_id long, start long, end long")
     marks = marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -314,7 +317,7 @@ def _cut(text: bytes, starts: list[int], ends: list[int]) -> bytes:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         raw, offsets = text_buffer(batch.column(1))
         starts, ends = batch.column(2).to_pylist(), batch.column(3).to_pylist()
         kept = [_cut(raw[a:b].tobytes(), s or [], e or []) for a, b, s, e in zip(offsets[:-1], offsets[1:], starts, ends)]

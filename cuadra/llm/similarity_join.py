@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from cuadra.llm.components import connected_components
 from cuadra.llm.storage import Scratch
-from cuadra.llm.word_hash import mix, shingle_sets, text_buffer
+from cuadra.llm.word_hash import mix, shingle_sets, small_batches, text_buffer
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -77,7 +77,7 @@ def _summarise(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: dict[int, np.ndarray] = {}
         held = 0
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sets = shingle_sets(*text_buffer(batch.column(1)), words)
             names = [_set_id(s) if len(s) else None for s in sets]
             n = len(sets)
@@ -167,7 +167,7 @@ def _signatures(words: int, percent: int, light: int, buckets: int, order):
         rank = order.value
         done: set[int] = set()
         keys, sets, sizes, frequent, held = [], [], [], [], 0
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             for members in shingle_sets(*text_buffer(batch.column(0)), words):
                 n = len(members)
                 if n < 4 or (name := _set_id(members)) in done:
@@ -236,7 +236,7 @@ def _unpack_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sets = shingle_sets(*text_buffer(batch.column(1)), words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "members"]

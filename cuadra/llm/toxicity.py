@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.llm.word_hash import text_buffer, word_hashes
+from cuadra.llm.word_hash import small_batches, text_buffer, word_hashes
 
 #: Seed words of the categories before the final, labelled one.
 CATEGORY_TERMS = {
@@ -128,9 +128,10 @@ class Chain:
         return np.unique(np.concatenate([m.words for m in self.models])) if self.models else np.zeros(0, np.uint64)
 
 
-def fit_chain(rows: tuple, n: int, targets: dict[str, np.ndarray], precision: float = 0.99) -> Chain:
-    """Fit the categories in order. The threshold is the lowest at which the last
-    category's out-of-fold predictions reach ``precision``."""
+def fit_chain(rows: tuple, n: int, targets: dict[str, np.ndarray]) -> Chain:
+    """Fit the categories in order. The threshold gives the last category's
+    out-of-fold predictions the best F-score that counts precision twice as much
+    as recall."""
     chain, earlier = Chain(list(targets)), np.zeros((n, 0))
     fold, held_out = np.arange(n) % FOLDS, np.zeros(n)
     for target in targets.values():
@@ -141,9 +142,9 @@ def fit_chain(rows: tuple, n: int, targets: dict[str, np.ndarray], precision: fl
         chain.models.append(fit_linear(rows, n, target, earlier, np.ones(n, bool)))
         earlier = np.concatenate([earlier, held_out[:, None]], axis=1)
     by = np.argsort(-held_out)
-    right = np.cumsum(target[by]) / np.arange(1, n + 1)
-    good = held_out[by][right >= precision]
-    chain.threshold = max(LEAST_THRESHOLD, float(good[-1])) if len(good) else 0.5
+    right = np.cumsum(target[by])
+    score = 1.25 * right / (0.25 * target.sum() + np.arange(1, n + 1))
+    chain.threshold = max(LEAST_THRESHOLD, float(held_out[by][score.argmax()]))
     return chain
 
 
@@ -177,7 +178,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 2):
         raw, offsets = text_buffer(batch.column(2))
         text, words, rates = word_rates(raw, offsets)
         cuts = np.searchsorted(text, np.arange(len(offsets)))
@@ -201,7 +202,7 @@ def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = chain.vocabulary
-        for batch in batches:
+        for batch in small_batches(batches, kept.index("text")):
             raw, offsets = text_buffer(batch.column(kept.index("text")))
             n = len(offsets) - 1
             values = np.zeros((n, len(names)))
