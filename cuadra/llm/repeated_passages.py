@@ -21,6 +21,7 @@ Equal documents are one document until the end.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -207,11 +208,12 @@ def _marks(table: pa.Table) -> pa.Table:
     key, doc, place = _joined(table, "grams", "u8"), _joined(table, "docs", "i8"), _joined(table, "places", "i4").astype(np.int64)
     left, right = _joined(table, "lefts", "u1").astype(np.int64), _joined(table, "rights", "u1").astype(np.int64)
     before, after = _joined(table, "before", "u1").reshape(-1, SIDE), _joined(table, "after", "u1").reshape(-1, LENGTH)
-    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    marked, lefts, rights = array("q"), array("q"), array("q")
 
     def mark(rows, to_left, to_right):
         keep = to_left + to_right >= LENGTH
-        out.append((doc[rows][keep], (place[rows] - to_left)[keep], (place[rows] + to_right)[keep]))
+        for kept, values in ((marked, rows), (lefts, to_left), (rights, to_right)):
+            kept.frombytes(values[keep].astype(np.int64).tobytes())
 
     # Occurrences with equal surroundings: all but the first are repeats.
     by = np.lexsort((place, doc))
@@ -247,9 +249,16 @@ def _marks(table: pa.Table) -> pa.Table:
             for k, m, extension in prefix_intervals(lead.tolist(), LENGTH - depth):
                 group = inside[k : m + 1]
                 others = own[group[time[group] != time[group].min()]]
-                mark(others, np.full(len(others), extension), np.full(len(others), depth))
-    docs, starts, ends = (np.concatenate(c) for c in zip(*out))
-    return pa.table({"doc_id": docs, "start": starts, "end": ends})
+                marked.frombytes(others.tobytes())
+                lefts.extend([extension] * len(others))
+                rights.extend([depth] * len(others))
+    rows = np.frombuffer(marked, np.int64)
+    # Spans of one document that overlap become one; the others stay apart.
+    docs, number = np.unique(doc[rows], return_inverse=True)
+    shift = number.astype(np.int64) << 33
+    starts, ends = merged(place[rows] - np.frombuffer(lefts, np.int64) + shift, place[rows] + np.frombuffer(rights, np.int64) + shift)
+    number = starts >> 33
+    return pa.table({"doc_id": docs[number], "start": starts - (number << 33), "end": ends - (number << 33)})
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
