@@ -274,12 +274,7 @@ def transaction_dedup_job(spark, source_dir, warehouse=None):
     t = Tables(spark, source_dir)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     delivery = wh.fingerprint(table_path(source_dir, "transaccion_tarjeta_deudor"))
-    done = wh.derived_for(UNIQUE_TRANSACTIONS, delivery)
-    if done is not None:
-        return done
-    table = wh.overwrite(first_arrival_transactions(t.transaccion_tarjeta_deudor), UNIQUE_TRANSACTIONS)
-    wh.record_derived(UNIQUE_TRANSACTIONS, delivery)
-    return table
+    return wh.derived(UNIQUE_TRANSACTIONS, delivery, lambda: first_arrival_transactions(t.transaccion_tarjeta_deudor))
 
 
 DISTINCT_INSTALMENTS = "cuotas_distintas"
@@ -290,23 +285,12 @@ def instalments_of(spark, source_dir, warehouse=None) -> DataFrame:
     (on first use) and read back by every instalment report."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     delivery = wh.fingerprint(table_path(source_dir, "cuota_tarjetas"))
-    done = wh.derived_for(DISTINCT_INSTALMENTS, delivery)
-    if done is not None:
-        return done
-    table = wh.overwrite(Tables(spark, source_dir).cuota_tarjetas.distinct(), DISTINCT_INSTALMENTS)
-    wh.record_derived(DISTINCT_INSTALMENTS, delivery)
-    return table
+    return wh.derived(DISTINCT_INSTALMENTS, delivery, lambda: Tables(spark, source_dir).cuota_tarjetas.distinct())
 
 
 def transactions_of(spark, source_dir, warehouse=None) -> DataFrame:
-    """First-arrival transactions of a delivery: the persisted table when it
-    was derived from this delivery, otherwise computed from the rows."""
-
-    wh = warehouse or Warehouse.for_source(spark, source_dir)
-    done = wh.derived_for(UNIQUE_TRANSACTIONS, wh.fingerprint(table_path(source_dir, "transaccion_tarjeta_deudor")))
-    if done is not None:
-        return done
-    return first_arrival_transactions(Tables(spark, source_dir).transaccion_tarjeta_deudor)
+    """First-arrival transactions of a delivery, written once per delivery."""
+    return transaction_dedup_job(spark, source_dir, warehouse)
 
 
 def instalment_schedule_check(transacciones: DataFrame, cuota_tarjetas: DataFrame) -> DataFrame:

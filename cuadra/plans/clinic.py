@@ -108,17 +108,15 @@ def voucher_upsert_job(
 
 
 def current_vouchers_of(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Current vouchers for a delivery: the persisted current-voucher table
-    when this delivery has been merged into it (one de-duplication per
-    delivery, and period filters skip row groups of the date-sorted table),
-    otherwise computed from the delivered rows."""
-
+    """Current vouchers, this delivery included: the persisted table once the
+    delivery has been merged into it, else the same merge, computed here. A
+    report is the same before and after ``voucher_upsert`` runs."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
+    snapshot = wh.read_snapshot(CURRENT_VOUCHERS_TABLE)
     merged = wh.step_result("bono_lotes", wh.fingerprint(table_path(source_dir, "bono_consulta")))
-    snapshot = wh.read_snapshot(CURRENT_VOUCHERS_TABLE) if merged is not None else None
-    if snapshot is not None:
+    if snapshot is not None and merged is not None:
         return snapshot
-    return current_vouchers(Tables(spark, source_dir).bono_consulta)
+    return merge_vouchers(snapshot, Tables(spark, source_dir).bono_consulta)
 
 
 # -- revenue by provider ---------------------------------------------------

@@ -8,7 +8,7 @@ turns one kind of rule into Spark scans via ``operators.integrity``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -251,7 +251,7 @@ def table_integrity_report(t: Tables) -> DataFrame:
 def table_integrity_report_job(spark, source_dir, warehouse=None, run_at: datetime | None = None):
     """Run every rule and append the run to the integrity history table."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    stamp = run_at or datetime.utcnow()
+    stamp = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
     load_id = "run" + stamp.strftime("%Y%m%dT%H%M%S%f")
     report = table_integrity_report(Tables(spark, source_dir))
     wh.append_load(report.withColumn("ejecutado", F.lit(stamp.isoformat(sep=" "))), "historial_integridad", load_id)

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions import as_datetime, clock_minutes, elapsed_days, ts_lit, year_range
-from cuadra.operators.dedup import current_vouchers, with_paid_flag
+from cuadra.operators.dedup import with_paid_flag
 from cuadra.plans.cards import instalments_of
+from cuadra.plans.clinic import current_vouchers_of
 from cuadra.sources.tables import Tables
 from cuadra.sources.warehouse import Warehouse, checkpoint_root
 
@@ -85,7 +86,7 @@ def unpaid_voucher_model_job(spark: SparkSession, source_dir: str, as_of=None, w
     year = when.year - 1
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     t = Tables(spark, source_dir)
-    vouchers = current_vouchers(t.bono_consulta)
+    vouchers = current_vouchers_of(spark, source_dir, wh)
     model = train_unpaid_model(vouchers, t.pagos, t.paciente, t.salud, year)
     model.write().overwrite().save(wh.path(f"modelos/impago_{year}"))
     return score_unpaid(model, vouchers, t.paciente, t.salud, year)

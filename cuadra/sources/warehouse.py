@@ -6,8 +6,8 @@ write patterns cover every job:
 
 - ``overwrite``: drop-and-rebuild or empty-and-reload a table.
 - ``append_load``: append one *load* to a table. Each load is its own
-  partition (``carga=<load id>``) written with dynamic partition overwrite,
-  so retrying or resuming a load replaces it instead of doubling it.
+  folder (``carga=<load id>``) that is overwritten as a whole, so retrying or
+  resuming a load replaces it instead of doubling it.
 - ``write_snapshot``: replace a table that the new contents are computed
   from. Spark cannot overwrite a path it is reading, so each version goes to
   a new directory and readers take the newest committed one.
@@ -21,6 +21,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,15 +96,17 @@ class Warehouse:
             parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
         return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
 
-    def derived_for(self, name: str, delivery: str) -> DataFrame | None:
-        """Table ``name`` if it was last derived from this delivery."""
-        marker = self.step_result("derivadas", name)
-        if marker is None or marker.get("delivery") != delivery or not self.exists(name):
-            return None
-        return self.read(name)
+    def derived(self, name: str, delivery: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Table ``name`` as derived from one delivery, written on first use.
 
-    def record_derived(self, name: str, delivery: str) -> None:
-        self.mark_step("derivadas", name, {"delivery": delivery})
+        Every write has a folder of its own, so jobs that start together and
+        readers of an earlier delivery keep their files."""
+        known = self.step_result(f"derivadas/{name}", delivery)
+        if known is None:
+            known = {"path": f"{self.path(name)}/{delivery}/{uuid.uuid4().hex}"}
+            compute().write.parquet(known["path"])
+            self.mark_step(f"derivadas/{name}", delivery, known)
+        return self.spark.read.parquet(known["path"])
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -123,25 +127,23 @@ class Warehouse:
 
     # -- loads: idempotent appends -----------------------------------------
     def append_load(self, df: DataFrame, name: str, load_id: str) -> DataFrame:
-        """Append ``df`` as load ``load_id``; repeating the same load replaces it."""
-        (
-            df.withColumn(LOAD_COLUMN, F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_COLUMN)
-            .parquet(self.path(name))
-        )
+        """Append ``df`` as load ``load_id``; repeating the same load replaces it,
+        also by an empty one."""
+        df.write.mode("overwrite").parquet(self._load_path(name, load_id))
         return self.read_load(name, load_id)
 
+    def _load_path(self, name: str, load_id: str) -> str:
+        return f"{self.path(name)}/{LOAD_COLUMN}={load_id}"
+
     def load_ids(self, name: str) -> list[str]:
         prefix = f"{LOAD_COLUMN}="
         return [c[len(prefix):] for c in self._children(self.path(name)) if c.startswith(prefix)]
 
     def has_load(self, name: str, load_id: str) -> bool:
-        return self._exists(f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
+        return self._exists(f"{self._load_path(name, load_id)}/{_SUCCESS}")
 
     def read_load(self, name: str, load_id: str) -> DataFrame:
-        return self.read_loads(name).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
+        return self.spark.read.parquet(self._load_path(name, load_id))
 
     def read_loads(self, name: str) -> DataFrame:
         """All loads of the table, with the load id column."""

@@ -6,9 +6,8 @@
   batch sizes and restarts cannot change the result, and a micro-batch
   costs O(batch), not O(table).
 - card transactions and payments: append-only sinks that drop re-sent
-  copies by looking only at the recent part of the sink where copies can
-  be (re-sends arrive within 10 days; exact payment copies share their
-  payment time), so the lookup stays bounded as the sink grows.
+  copies. A transaction is looked up among all earlier keys; exact payment
+  copies share their payment time, so that lookup stays bounded.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ VOUCHER_LOG = "bono_actual_log"
 VOUCHER_CURRENT = "bono_actual_stream"
 TRANSACTION_SINK = "transacciones_stream"
 PAYMENT_SINK = "pagos_stream"
-RESEND_WINDOW = timedelta(days=10)
 
 
 # -- vouchers -------------------------------------------------------------------
@@ -97,13 +95,13 @@ def transaction_stream_ingest_job(
     warehouse: Warehouse | None = None,
     checkpoint: str | None = None,
     max_files: int | None = None,
-    resend_window: timedelta | None = RESEND_WINDOW,
+    resend_window: timedelta | None = None,
 ) -> DataFrame:
     """Append each transaction's first copy to the sink.
 
-    Copies are looked up only among sink rows loaded within
-    ``resend_window`` before the batch (the source re-sends within 10 days);
-    ``None`` looks up every key in the sink."""
+    Copies are looked up among all keys of the sink. Where the source bounds how
+    late it re-sends, ``resend_window`` limits the lookup to rows that arrived
+    so long before the batch."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     ck = checkpoint or default_checkpoint(spark, "transaction_stream_ingest", wh.root)
 

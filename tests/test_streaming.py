@@ -60,15 +60,12 @@ def test_small_batches_with_restart(spark, odd_dir, scratch_dir, table, order, j
     feed = f"{source}/{table}.parquet"
     wh = Warehouse(spark, f"{scratch_dir}/wh")
     ck = f"{scratch_dir}/ck"
-    # The odd rows re-send some transactions later than the feed promises,
-    # so the copy lookup covers the whole sink here.
-    extra = {"resend_window": None} if job is ingest.transaction_stream_ingest_job else {}
     link(paths[:3], feed)
-    job(spark, source, warehouse=wh, checkpoint=ck, max_files=1, **extra)
+    job(spark, source, warehouse=wh, checkpoint=ck, max_files=1)
     link(paths[3:], feed)
-    result = job(spark, source, warehouse=wh, checkpoint=ck, max_files=2, **extra)
+    result = job(spark, source, warehouse=wh, checkpoint=ck, max_files=2)
     assert_matches_sql(result, sql, odd_dir)
-    again = job(spark, source, warehouse=wh, checkpoint=ck, max_files=2, **extra)
+    again = job(spark, source, warehouse=wh, checkpoint=ck, max_files=2)
     assert_matches_sql(again, sql, odd_dir)
 
 
