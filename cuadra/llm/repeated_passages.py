@@ -306,7 +306,7 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
     places = scratch.save(places.select("doc_id", "places"), "places")
     held = places.agg(F.sum(F.size("places") + 4)).first()[0] or 0
 
-    with_places = texts.select("doc_id", "text").join(_small(places, held), "doc_id")
+    with_places = texts.select("doc_id", "text").join(places, "doc_id")
     contexts = with_places.dropDuplicates(["doc_id"]) if sizes.count() > sizes.select("doc_id").distinct().count() else with_places
     packed = ", ".join(f"{name} binary" for name in ("grams", "docs", "places", "lefts", "rights", "before", "after"))
     buckets = max(buckets, held // CONTEXT_ROWS)
