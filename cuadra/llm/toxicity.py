@@ -12,10 +12,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.llm.storage import Scratch
 from cuadra.llm.word_hash import small_batches, text_buffer, word_hashes
 
 #: Seed words of the categories before the final, labelled one.
@@ -76,7 +78,7 @@ class Linear:
 
 def _matrix(rows: tuple, n: int, words: np.ndarray) -> np.ndarray:
     text, hashes, rates = rows
-    out = np.zeros((n, len(words)))
+    out = np.zeros((n, len(words)), np.float32)
     if len(words):
         at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
         hit = words[at] == hashes
@@ -96,12 +98,12 @@ def fit_linear(rows: tuple, n: int, target: np.ndarray, earlier: np.ndarray, use
     share = (in1 + in0 + 1) / (n1 + n0 + 2)
     z = np.abs(in1 / n1 - in0 / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-12)
     words = np.sort(words[(in1 + in0 >= 3) & (z > 4)][np.argsort(-z[(in1 + in0 >= 3) & (z > 4)])[:FEATURES]])
-    x = np.concatenate([_matrix(rows, n, words), earlier, np.ones((n, 1))], axis=1)[use]
+    x = np.concatenate([_matrix(rows, n, words)[use], earlier[use], np.ones((int(use.sum()), 1))], axis=1, dtype=np.float32)
     y, w = target[use].astype(float), np.zeros(x.shape[1])
     ridge = np.diag(np.append(0.3 * np.ones(x.shape[1] - 1), 1e-3))
     for _ in range(15):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -40, 40)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
+        step = np.linalg.solve((x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -159,8 +161,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_
     sample = labels.where("toxic is not null").select("doc_id", "toxic").distinct()
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
     rows = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    found = rows.select("doc_id", "toxic", "text").mapInArrow(_training_rows, "doc_id long, toxic int, words binary, rates binary")
-    table = found.toArrow().sort_by("doc_id")
+    found = rows.select("doc_id", "toxic", "text").mapInArrow(_training_rows, _ROWS)
+    found = Scratch(documents.sparkSession, "toxicity").save(found, "training-rows")
+    words = _telling_words(found).sort_values().to_numpy()
+    table = found.mapInArrow(_only(words.view(np.uint64)), _ROWS).toArrow().sort_by("doc_id")
     n = len(table)
     toxic = np.array(table["toxic"].to_pylist(), int) > 0
     if not n or toxic.all() or not toxic.any():
@@ -177,6 +181,44 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_
     return fit_chain((text, words, rates), n, targets | {"toxic": toxic})
 
 
+_ROWS = "doc_id long, toxic int, words binary, rates binary"
+
+
+def _telling_words(rows: DataFrame) -> pd.Series:
+    """The words whose share differs most between toxic and other rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = np.array(batch.column(1).to_pylist(), int) > 0
+            words = [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
+            kinds, at = np.unique(np.concatenate(words), return_inverse=True)
+            share = np.bincount(at, weights=np.repeat(toxic, [len(w) for w in words]), minlength=len(kinds))
+            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(share), pa.array(np.bincount(at) - share)], ["word", "toxic", "other"])
+
+    size = rows.agg(F.sum((F.col("toxic") > 0).cast("double")), F.count("*")).first()
+    n1, n0 = max(size[0] or 0, 1), max(size[1] - (size[0] or 0), 1)
+    words = rows.mapInArrow(count, "word long, toxic double, other double").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    share = (F.col("toxic") + F.col("other") + 1) / (n1 + n0 + 2)
+    z = F.abs(F.col("toxic") / n1 - F.col("other") / n0) / F.sqrt(share * (1 - share))
+    return words.where("toxic + other >= 3").orderBy(F.desc(z), "word").limit(5 * FEATURES).select("word").toPandas()["word"]
+
+
+def _only(vocabulary: np.ndarray):
+    """Keep only the words of a sorted vocabulary."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.frombuffer(x, np.uint64) for x in batch.column(2).to_pylist()]
+            rates = [np.frombuffer(x, np.float32) for x in batch.column(3).to_pylist()]
+            kept = [np.isin(w, vocabulary) for w in words]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *(pa.array([v[k].tobytes() for v, k in zip(c, kept)], pa.binary()) for c in (words, rates))],
+                batch.schema.names,
+            )
+
+    return run
+
+
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 2):
         raw, offsets = text_buffer(batch.column(2))
