@@ -157,7 +157,7 @@ def orphans(child: DataFrame, column: str, parent_keys: DataFrame, reference: st
     shuffles one row per distinct value. ``parent_keys`` is a one-column
     DataFrame of parent key values."""
     values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
-    parents = parent_keys.toDF("_parent").distinct()
+    parents = parent_keys.toDF("_parent")
     missing = values.join(parents, values[column] == parents["_parent"], "left_anti")
     return missing.select(
         F.lit(reference).alias("reference"),
@@ -168,7 +168,7 @@ def orphans(child: DataFrame, column: str, parent_keys: DataFrame, reference: st
 
 def self_reference_orphans(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Rows whose parent is not an id of the same table (NULL passes)."""
-    ids = df.select(F.col(id_col).alias("_id")).distinct()
+    ids = df.select(F.col(id_col).alias("_id"))
     rows = df.where(F.col(parent_col).isNotNull())
     return rows.join(ids, rows[parent_col] == ids["_id"], "left_anti").select(id_col, parent_col)
 
