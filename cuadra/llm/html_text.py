@@ -6,7 +6,8 @@ of the lines, smoothed with a Gaussian, is split by a threshold into content and
 boilerplate, and the page element that holds the content lines is kept whole, so
 short paragraphs between long ones stay. Parts that are never article text
 (menus, footers, forms, adverts, comments and the like) are left out by their
-tags, roles and class names.
+tags, roles and class names. Class names also describe layouts ("with-sidebar"),
+so they count only on parts that don't hold the article.
 """
 
 from __future__ import annotations
@@ -36,51 +37,71 @@ DROPPED_WORDS = frozenset(
     "comment comments disqus respond replies related share sharing social newsletter subscribe subscription popup "
     "modal overlay login signup widget pagination pager skip".split()
 )
+#: Words for what readers add below a text, at times more than the text itself.
+REPLY_WORDS = frozenset("comment comments disqus respond replies".split())
 _KEPT_TAGS = frozenset(("html", "body", "main"))
+_ARTICLE_TAGS = frozenset(("article", "main"))
+#: How an element is marked: by words of its class or id, by those for replies, or as never being article text.
+_NAMED, _REPLIES, _DROPPED = 1, 2, 3
+#: Characters of a line that is text in its own right, not a heading or label.
+PASSAGE = 100
 #: Lines on either side that the Gaussian reaches, and its spread.
 _REACH, _SPREAD = 2, 1.0
 _KERNEL = np.exp(-np.arange(-_REACH, _REACH + 1) ** 2 / (2 * _SPREAD**2))
 _KERNEL /= _KERNEL.sum()
 
 
-class _Lines(HTMLParser):
-    """Collects lines of text, each with its tags and enclosing elements."""
+class _Page(HTMLParser):
+    """Collects runs of text, each with its tags and enclosing elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, element number, dropped
-        self.parent, self.tag = [-1], [""]  # by element number; 0 is the page
-        self.lines: list[tuple[str, int, int, float]] = []  # text, tags, element, share in links
-        self.words: list[str] = []
-        self.linked = 0
+        self.open: list[tuple[str, int]] = []  # tag, element number
+        self.parent, self.tag, self.mark = [-1], [""], [0]  # by element number; 0 is the page
+        self.runs: list[tuple[list[tuple[str, int, bool]], int, int]] = []  # words, tags, element
+        self.words: list[tuple[str, int, bool]] = []  # text, element, in a link
         self.tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.words).split())
-        if text:
-            block = next((n for tag, n, _ in reversed(self.open) if tag not in INLINE_TAGS), 0)
-            self.lines.append((text, self.tags, block, self.linked / len(text)))
-            self.tags = 0
-        self.words, self.linked = [], 0
-
-    def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if self.words:
+            block = next((n for tag, n in reversed(self.open) if tag not in INLINE_TAGS), 0)
+            self.runs.append((self.words, self.tags, block))
+            self.words, self.tags = [], 0
+
+    def lines(self, left_out: list[bool]) -> list[tuple[str, int, int, float]]:
+        """Text, tags, element and share in links of each line, without the
+        elements left out."""
+        found, tags = [], 0
+        for words, own_tags, block in self.runs:
+            tags += own_tags
+            words = [w for w in words if not left_out[w[1]]]
+            text = " ".join("".join([w[0] for w in words]).split())
+            if text:
+                found.append((text, tags, block, sum(len(w[0].strip()) for w in words if w[2]) / len(text)))
+                tags = 0
+        return found
+
+    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in DROPPED_TAGS:
-            return True
-        if tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
-            return True
+            return _DROPPED
+        if tag == "header" and not any(t in _ARTICLE_TAGS for t, _ in self.open):
+            return _DROPPED
         if tag in _KEPT_TAGS:
-            return False
+            return 0
+        mark = 0
         for name, value in attrs:
             value = (value or "").lower()
-            if name in ("class", "id") and not DROPPED_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-                return True
+            if name in ("class", "id"):
+                words = DROPPED_WORDS.intersection(re.split(r"[^a-z0-9]+", value))
+                if words:
+                    mark = max(mark, _NAMED if REPLY_WORDS.isdisjoint(words) else _REPLIES)
             if name == "role" and value.strip() in DROPPED_ROLES:
-                return True
+                return _DROPPED
             if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
+                return _DROPPED
             if name == "style" and re.search(r"display\s*:\s*none", value):
-                return True
-        return False
+                return _DROPPED
+        return mark
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE_TAGS:
@@ -88,14 +109,14 @@ class _Lines(HTMLParser):
                 self._close_unclosed(tag)
             self.end_line()
         elif tag == "br":
-            self.words.append(" ")
+            self.words.append((" ", 0, False))
         self.tags += 1
         if tag in VOID_TAGS:
             return
-        dropped = bool(self.open and self.open[-1][2]) or self._dropped(tag, attrs)
         self.parent.append(self.open[-1][1] if self.open else 0)
         self.tag.append(tag)
-        self.open.append((tag, len(self.parent) - 1, dropped))
+        self.mark.append(self._marked(tag, attrs))
+        self.open.append((tag, len(self.parent) - 1))
 
     def _close_unclosed(self, tag: str) -> None:
         """A paragraph or list item ends where the next one begins."""
@@ -117,32 +138,96 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
-            self.words.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
-                self.linked += len(data.strip())
+        if self.open and self.open[-1][0] in ("script", "style"):
+            return
+        self.words.append((data, self.open[-1][1] if self.open else 0, any(tag == "a" for tag, _ in self.open)))
+
+    def above(self, element: int) -> Iterator[int]:
+        """The elements around this one, from the inside out."""
+        while (element := self.parent[element]) >= 0:
+            yield element
+
+
+def _is_content(lines: list[tuple[str, int, int, float]]) -> np.ndarray:
+    """Which lines have a high smoothed text-to-tag ratio."""
+    ratio = np.array([len(line[0]) / max(line[1], 1) for line in lines], float)
+    smooth = np.convolve(np.pad(ratio, _REACH, mode="edge"), _KERNEL, "valid")
+    return smooth >= min(smooth.std(), smooth.max())
 
 
-def _content_element(page: _Lines) -> int:
+def _left_out(page: _Page) -> list[bool]:
+    """Which elements, by number, are no article text."""
+    out = [False] * len(page.parent)
+    for n in range(1, len(out)):
+        out[n] = out[page.parent[n]] or page.mark[n] == _DROPPED
+    named = [n for n in range(1, len(out)) if page.mark[n] and not out[n]]
+    if not named:
+        return out
+
+    # Characters, and those of content lines, in each element.
+    lines = page.lines(out)
+    content = iter(_is_content(lines).tolist() if lines else ())
+    size, held, pieces = [0] * len(out), [0] * len(out), [0] * len(out)
+    start, passages = [len(page.runs)] * len(out), []
+    for i, (words, _, block) in enumerate(page.runs):
+        words = [w for w in words if not out[w[1]]]
+        if not "".join([w[0] for w in words]).strip():
+            continue
+        chosen, seen = next(content), set()
+        if chosen and sum(len(w[0]) for w in words) >= PASSAGE:
+            passages.append((i, block))
+        for text, element, _ in words:
+            length = len(text.strip())
+            for n in (element, *page.above(element)) if length else ():
+                size[n] += length
+                held[n] += length * chosen
+                start[n] = min(start[n], i)
+                if chosen and n not in seen:
+                    seen.add(n)
+                    pieces[n] += 1
+    articles = [n for n in range(1, len(out)) if page.tag[n] in _ARTICLE_TAGS and not out[n]]
+    around = {n: set(page.above(n)) for n in {*articles, *named}}
+
+    def holds_article(n: int) -> bool:
+        within = any(page.tag[m] == "article" for m in around[n])
+        if page.tag[n] == "article" and not within:
+            return True
+        inside = [a for a in articles if n in around[a]]
+        if any(page.tag[a] == "main" for a in inside):
+            return True
+        others = [size[a] for a in articles if a != n and a not in inside and a not in around[n]]
+        # Teasers and comments are articles too, but shorter than the page's own.
+        if inside and not within and 2 * max(size[a] for a in inside) >= max(others, default=0):
+            return True
+        if page.mark[n] == _REPLIES and any(
+            i < start[n] and all(m in around[n] or not page.mark[m] for m in (block, *page.above(block))) for i, block in passages
+        ):
+            return False  # they follow the text that they reply to
+        if any(others):
+            return held[n] > 0.9 * held[0] and pieces[n] > 2
+        return held[n] > 0.5 * held[0]
+
+    for n in range(1, len(out)):
+        out[n] = out[n] or out[page.parent[n]] or (page.mark[n] > 0 and not holds_article(n))
+    return out
+
+
+def _content_element(page: _Page, found: list[tuple[str, int, int, float]]) -> int:
     """The element that holds the article.
 
     It is the deepest one around nearly all content lines, widened as long as
     what it gains isn't mostly links and it isn't an article element itself.
     """
-    length = np.array([len(line[0]) for line in page.lines], float)
-    ratio = length / np.maximum([line[1] for line in page.lines], 1)
-    smooth = np.convolve(np.pad(ratio, _REACH, mode="edge"), _KERNEL, "valid")
-    content = smooth >= min(smooth.std(), smooth.max())
     held = [0.0] * len(page.parent)
     links, lines = [0.0] * len(page.parent), [0] * len(page.parent)
-    for (_, _, element, linked), size, chosen in zip(page.lines, length, content):
+    for (text, _, element, linked), chosen in zip(found, _is_content(found).tolist()):
         while element >= 0:
-            held[element] += size * chosen
+            held[element] += len(text) * chosen
             links[element] += linked
             lines[element] += 1
             element = page.parent[element]
     root = max(n for n, size in enumerate(held) if size >= 0.9 * held[0])
-    while root and page.tag[root] not in ("article", "main"):
+    while root and page.tag[root] not in _ARTICLE_TAGS:
         above = page.parent[root]
         if links[above] - links[root] > 0.5 * (lines[above] - lines[root]):
             break
@@ -152,15 +237,16 @@ def _content_element(page: _Lines) -> int:
 
 def main_text(html: str) -> str:
     """The article text of one page, one line per block; empty if none."""
-    page = _Lines()
+    page = _Page()
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.lines(_left_out(page))
+    if not lines:
         return ""
-    root = _content_element(page)
+    root = _content_element(page, lines)
     kept = []
-    for text, _, element, _ in page.lines:
+    for text, _, element, _ in lines:
         while element > root:
             element = page.parent[element]
         if element == root:

@@ -21,6 +21,21 @@ PAGES = {
     ),
     "cookie notice": (f"<div class='cookie-notice'><p>{LONG}</p></div><main><p>{LONG}</p><p>é</p></main><aside>{LONG}</aside>", f"{TEXT}\né"),
     "unmarked menu": (f"<div><a>One</a> <a>Two</a></div><div><div><p>{LONG}</p></div><p>b</p></div>", f"{TEXT}\nb"),
+    "layout named after a sidebar": (
+        f"<div class='layout with-sidebar'><h1>T</h1><article><p>{LONG}</p><p>b</p></article><div class=sidebar>{LONG}</div></div>",
+        f"{TEXT}\nb",
+    ),
+    "article named after comments": (
+        f"<article class='post comments-open'><p>{LONG}</p><p>b</p><section id=comments><article class=comment>Nice.</article></section></article>",
+        f"{TEXT}\nb",
+    ),
+    "text named after a sidebar": (f"<div id=sidebar-left-page><p>{LONG}</p><p>{LONG}</p></div><div class=ad>{LONG}</div>", f"{TEXT}\n{TEXT}"),
+    "comments longer than the text": (f"<div><p>{LONG}</p><p>b</p></div><div class=comments>{f'<p>{LONG}</p>' * 5}</div>", f"{TEXT}\nb"),
+    "comments as articles": (
+        f"<main><article><p>{LONG}</p></article><div id=comments><article class=comment><p>Nice.</p></article></div></main>",
+        TEXT,
+    ),
+    "advert longer than the article": (f"<div class=ad>{LONG}</div><article><p>So.</p></article>", "So."),
     "plain text": ("just text", "just text"),
     "broken": (f"<p>{LONG}<p>tail &lt;b&gt; &am <", f"{TEXT}\ntail <b> &am <"),
     "nothing": ("<nav>Menu</nav><!-- x -->", ""),
