@@ -41,6 +41,7 @@ DROPPED_WORDS = frozenset(
 REPLY_WORDS = frozenset("comment comments disqus respond replies".split())
 _KEPT_TAGS = frozenset(("html", "body", "main"))
 _ARTICLE_TAGS = frozenset(("article", "main"))
+_HEAD_TAGS = frozenset("head title meta link base style script noscript template".split())
 #: How an element is marked: by words of its class or id, by those for replies, or as never being article text.
 _NAMED, _REPLIES, _DROPPED = 1, 2, 3
 #: Characters of a line that is text in its own right, not a heading or label.
@@ -58,9 +59,11 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # tag, element number
         self.parent, self.tag, self.mark = [-1], [""], [0]  # by element number; 0 is the page
+        self.closed = [True]  # by an end tag of its own
         self.runs: list[tuple[list[tuple[str, int, bool]], int, int]] = []  # words, tags, element
         self.words: list[tuple[str, int, bool]] = []  # text, element, in a link
         self.tags = 0
+        self.splits: list[tuple[bool, list[tuple[int, int]]]] = []  # at the first article, (element, its rest)
 
     def end_line(self) -> None:
         if self.words:
@@ -103,7 +106,59 @@ class _Page(HTMLParser):
                 return _DROPPED
         return mark
 
+    def _end_head(self) -> None:
+        """The head ends where the page's content begins, with or without an end tag."""
+        at = next((i for i, (tag, _) in enumerate(self.open) if tag == "head"), None)
+        if at is not None:
+            self.end_line()
+            del self.open[at:]
+
+    def _split_marked(self) -> None:
+        """Number the rest of the marked elements around an article anew, as
+        they end here if they never close."""
+        at = next((i for i, (_, n) in enumerate(self.open) if self.mark[n]), None)
+        if at is None:
+            return
+        pairs, parent = [], self.parent[self.open[at][1]]
+        for i in range(at, len(self.open)):
+            tag, n = self.open[i]
+            pairs.append((n, self._add(tag, parent, 0)))
+            parent = pairs[-1][1]
+            self.open[i] = tag, parent
+        self.splits.append((not _ARTICLE_TAGS.intersection(self.tag), pairs))
+
+    def join_closed(self) -> None:
+        """Join the rests of elements that did close to their beginnings."""
+        joined: dict[int, int] = {}
+        for first, pairs in self.splits:
+            ended = False
+            for n, rest in pairs:
+                closed = self.closed[rest]
+                if closed and first:  # the end tag may be that of an element around it
+                    closed = all(self.closed[m] or self.tag[m] != self.tag[n] for m in self.above(n))
+                if self.mark[n] and not closed:
+                    ended = True
+                elif ended:
+                    self.mark[rest] = self.mark[n]
+                else:
+                    joined[rest] = joined.get(n, n)
+        if joined:
+            self.parent = [joined.get(n, n) for n in self.parent]
+            self.runs = [
+                ([(text, joined.get(n, n), link) for text, n, link in words], tags, joined.get(block, block))
+                for words, tags, block in self.runs
+            ]
+
+    def _add(self, tag: str, parent: int, mark: int) -> int:
+        self.parent.append(parent)
+        self.tag.append(tag)
+        self.mark.append(mark)
+        self.closed.append(False)
+        return len(self.parent) - 1
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in _HEAD_TAGS):
+            self._end_head()
         if tag not in INLINE_TAGS:
             if tag == "p" or tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 self._close_unclosed(tag)
@@ -113,16 +168,16 @@ class _Page(HTMLParser):
         self.tags += 1
         if tag in VOID_TAGS:
             return
-        self.parent.append(self.open[-1][1] if self.open else 0)
-        self.tag.append(tag)
-        self.mark.append(self._marked(tag, attrs))
-        self.open.append((tag, len(self.parent) - 1))
+        if tag in _ARTICLE_TAGS:
+            self._split_marked()
+        self.open.append((tag, self._add(tag, self.open[-1][1] if self.open else 0, self._marked(tag, attrs))))
 
     def _close_unclosed(self, tag: str) -> None:
         """A paragraph or list item ends where the next one begins."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.end_line()
+                self.closed[self.open[i][1]] = True
                 del self.open[i:]
                 return
             if self.open[i][0] not in INLINE_TAGS and self.open[i][0] != "p":
@@ -134,12 +189,15 @@ class _Page(HTMLParser):
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                self.closed[self.open[i][1]] = True
                 del self.open[i:]
                 return
 
     def handle_data(self, data):
         if self.open and self.open[-1][0] in ("script", "style"):
             return
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         self.words.append((data, self.open[-1][1] if self.open else 0, any(tag == "a" for tag, _ in self.open)))
 
     def above(self, element: int) -> Iterator[int]:
@@ -241,6 +299,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    page.join_closed()
     lines = page.lines(_left_out(page))
     if not lines:
         return ""

@@ -36,6 +36,13 @@ PAGES = {
         TEXT,
     ),
     "advert longer than the article": (f"<div class=ad>{LONG}</div><article><p>So.</p></article>", "So."),
+    "open head": (f"<html><head><title>T</title><meta name=a><body><p>{LONG}</p><p>b</p></body></html>", f"{TEXT}\nb"),
+    "open head without a body tag": (f"<head><title>T</title><h1>H</h1><p>{LONG}</p>", f"H\n{TEXT}"),
+    "open head before text": (f"<head><title>T</title>{LONG}<p>b", f"{TEXT}\nb"),
+    "open advert": (f"<body><div class=ad>Buy {LONG}<article><p>{LONG}</p><p>b</p></article></body>", f"{TEXT}\nb"),
+    "open advert in a block": (f"<div><div class=ad>Buy {LONG}<article><p>{LONG}</p><p>b</p></article></div>", f"{TEXT}\nb"),
+    "open menu": (f"<nav><ul><li><a>x</a></ul><main><p>{LONG}</p></main><footer>f</footer>", TEXT),
+    "closed part with an article": (f"<article><p>{LONG}</p></article><aside><article><p>{LONG}</p></article></aside>", TEXT),
     "plain text": ("just text", "just text"),
     "broken": (f"<p>{LONG}<p>tail &lt;b&gt; &am <", f"{TEXT}\ntail <b> &am <"),
     "nothing": ("<nav>Menu</nav><!-- x -->", ""),
