@@ -270,27 +270,42 @@ def _left_out(page: _Page) -> list[bool]:
     return out
 
 
-def _content_element(page: _Page, found: list[tuple[str, int, int, float]]) -> int:
-    """The element that holds the article.
+def _article_lines(page: _Page, found: list[tuple[str, int, int, float]]) -> list[str]:
+    """The lines of the element that holds the article.
 
-    It is the deepest one around nearly all content lines, widened as long as
-    what it gains isn't mostly links and it isn't an article element itself.
+    It is the deepest one around nearly all content lines, widened up to an
+    article element or the whole page. Where a step gains mostly links, the
+    blocks that are mostly links stay out, and their neighbours come in.
     """
     held = [0.0] * len(page.parent)
     links, lines = [0.0] * len(page.parent), [0] * len(page.parent)
-    for (text, _, element, linked), chosen in zip(found, _is_content(found).tolist()):
+    linked, size = [0.0] * len(page.parent), [0] * len(page.parent)  # in characters
+    for (text, _, element, share), chosen in zip(found, _is_content(found).tolist()):
         while element >= 0:
             held[element] += len(text) * chosen
-            links[element] += linked
+            links[element] += share
             lines[element] += 1
+            linked[element] += len(text) * share
+            size[element] += len(text)
             element = page.parent[element]
-    root = max(n for n, size in enumerate(held) if size >= 0.9 * held[0])
+    root = max(n for n, length in enumerate(held) if length >= 0.9 * held[0])
+    within, mostly_links = {root}, set()
     while root and page.tag[root] not in _ARTICLE_TAGS:
         above = page.parent[root]
         if links[above] - links[root] > 0.5 * (lines[above] - lines[root]):
-            break
+            mostly_links.add(above)
         root = above
-    return root
+        within.add(root)
+    kept = []
+    for text, _, element, share in found:
+        heading = page.tag[element] in ("h1", "h2")
+        menu = share > 0.5
+        while element >= 0 and element not in within:
+            menu = menu or linked[element] > 0.5 * size[element]
+            element = page.parent[element]
+        if element >= 0 and (heading or not menu or element not in mostly_links):
+            kept.append(text)
+    return kept
 
 
 def main_text(html: str) -> str:
@@ -301,16 +316,7 @@ def main_text(html: str) -> str:
     page.end_line()
     page.join_closed()
     lines = page.lines(_left_out(page))
-    if not lines:
-        return ""
-    root = _content_element(page, lines)
-    kept = []
-    for text, _, element, _ in lines:
-        while element > root:
-            element = page.parent[element]
-        if element == root:
-            kept.append(text)
-    return "\n".join(kept)
+    return "\n".join(_article_lines(page, lines)) if lines else ""
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,14 @@ PAGES = {
     "open advert in a block": (f"<div><div class=ad>Buy {LONG}<article><p>{LONG}</p><p>b</p></article></div>", f"{TEXT}\nb"),
     "open menu": (f"<nav><ul><li><a>x</a></ul><main><p>{LONG}</p></main><footer>f</footer>", TEXT),
     "closed part with an article": (f"<article><p>{LONG}</p></article><aside><article><p>{LONG}</p></article></aside>", TEXT),
+    "linked tags above the text": (
+        f"<body><p>Intro</p><div><h1>Head</h1><ul><li><a>one</a><li><a>two</a></ul><div><p>{LONG}</p><p>b</p></div></div></body>",
+        f"Intro\nHead\n{TEXT}\nb",
+    ),
+    "heading beside linked tags": (
+        f"<div><h1><a>Head</a></h1><ul><li><a>one</a><li><a>two</a></ul></div><div><p>{LONG}</p></div><div><b>More</b><p><a>three</a><p><a>four</a></div>",
+        f"Head\n{TEXT}",
+    ),
     "plain text": ("just text", "just text"),
     "broken": (f"<p>{LONG}<p>tail &lt;b&gt; &am <", f"{TEXT}\ntail <b> &am <"),
     "nothing": ("<nav>Menu</nav><!-- x -->", ""),
