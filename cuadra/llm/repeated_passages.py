@@ -139,7 +139,7 @@ def _context_rows(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             raw, offsets = text_buffer(batch.column(1))
-            docs = batch.column(0).to_numpy()
+            docs, contents = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             padded = np.concatenate([np.zeros(SIDE, np.uint8), raw, np.zeros(LENGTH, np.uint8)])
             lists = batch.column(2)
             places = lists.flatten().to_numpy().astype(np.int64)
@@ -165,8 +165,8 @@ def _context_rows(buckets: int):
                 if len(rows):
                     yield _split(
                         (key % np.uint64(buckets)).astype(np.int64),
-                        [key, docs[own[rows]], place[rows].astype(np.int32), left[rows].astype(np.uint8), right[rows].astype(np.uint8), before[rows], after[rows]],
-                        ["grams", "docs", "places", "lefts", "rights", "before", "after"],
+                        [key, docs[own[rows]], contents[own[rows]], place[rows].astype(np.int32), left[rows].astype(np.uint8), right[rows].astype(np.uint8), before[rows], after[rows]],
+                        ["grams", "docs", "contents", "places", "lefts", "rights", "before", "after"],
                     )
 
     return run
@@ -205,7 +205,15 @@ def _order(keys: np.ndarray, strings: np.ndarray) -> np.ndarray:
 
 def _marks(table: pa.Table) -> pa.Table:
     """The later occurrences of the maximal repeats around one bucket's grams."""
-    key, doc, place = _joined(table, "grams", "u8"), _joined(table, "docs", "i8"), _joined(table, "places", "i4").astype(np.int64)
+    key, place = _joined(table, "grams", "u8"), _joined(table, "places", "i4").astype(np.int64)
+    ids, contents = _joined(table, "docs", "i8"), _joined(table, "contents", "i8")
+    # Documents are numbered in their order; texts that share an id are several.
+    by = np.lexsort((contents, ids))
+    new = np.ones(len(by), bool)
+    new[1:] = (ids[by[1:]] != ids[by[:-1]]) | (contents[by[1:]] != contents[by[:-1]])
+    doc = np.empty(len(by), np.int64)
+    doc[by] = np.cumsum(new) - 1
+    ids, contents = ids[by[new]], contents[by[new]]
     left, right = _joined(table, "lefts", "u1").astype(np.int64), _joined(table, "rights", "u1").astype(np.int64)
     before, after = _joined(table, "before", "u1").reshape(-1, SIDE), _joined(table, "after", "u1").reshape(-1, LENGTH)
     marked, lefts, rights = array("q"), array("q"), array("q")
@@ -258,7 +266,7 @@ def _marks(table: pa.Table) -> pa.Table:
     shift = number.astype(np.int64) << 33
     starts, ends = merged(place[rows] - np.frombuffer(lefts, np.int64) + shift, place[rows] + np.frombuffer(rights, np.int64) + shift)
     number = starts >> 33
-    return pa.table({"doc_id": docs[number], "start": starts - (number << 33), "end": ends - (number << 33)})
+    return pa.table({"doc_id": ids[docs[number]], "content": contents[docs[number]], "start": starts - (number << 33), "end": ends - (number << 33)})
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -271,9 +279,10 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _merge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [merged(np.array(a, np.int64), np.array(b, np.int64)) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        rows = [merged(np.array(a, np.int64), np.array(b, np.int64)) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (0, 1))], ["content", "starts", "ends"]
+            [batch.column(0), batch.column(1), *(pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (0, 1))],
+            ["doc_id", "content", "starts", "ends"],
         )
 
 
@@ -283,12 +292,14 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id, starts, ends`` of the bytes to remove, for documents with any.
+    """``doc_id, content, starts, ends`` of the bytes to remove, for documents
+    with any; ``content`` is the ``xxhash64`` of the text.
 
     ``documents`` has ``doc_id`` and ``text``. The spans of a document are
     disjoint, sorted byte ranges of its UTF-8 text. "Earlier" means a smaller
     ``doc_id``, or an earlier start in the same document. Null and short texts
-    have no spans; rows that repeat both id and text count as one document.
+    have no spans; rows that repeat both id and text count as one document, and
+    different texts of one id as several, in the order of ``content``.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.xxhash64("text").alias("content"), "text")
@@ -303,21 +314,22 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
     )
     repeated = rows.groupBy("bucket").applyInArrow(_repeated, "content long, place int")
     places = repeated.groupBy("content").agg(F.collect_list("place").alias("places")).join(firsts.select("content", "doc_id"), "content")
-    places = scratch.save(places.select("doc_id", "places"), "places")
+    places = scratch.save(places.select("doc_id", "content", "places"), "places")
     held = places.agg(F.sum(F.size("places") + 4)).first()[0] or 0
 
-    with_places = texts.select("doc_id", "text").join(places, "doc_id")
-    contexts = with_places.dropDuplicates(["doc_id"]) if sizes.count() > sizes.select("doc_id").distinct().count() else with_places
-    packed = ", ".join(f"{name} binary" for name in ("grams", "docs", "places", "lefts", "rights", "before", "after"))
+    with_places = texts.join(places, ["doc_id", "content"])
+    repeats = sizes.count() > sizes.select("doc_id").distinct().count()
+    contexts = with_places.dropDuplicates(["doc_id", "content"]) if repeats else with_places
+    packed = ", ".join(f"{name} binary" for name in ("grams", "docs", "contents", "places", "lefts", "rights", "before", "after"))
     buckets = max(buckets, held // CONTEXT_ROWS)
-    contexts = contexts.select("doc_id", "text", "places").mapInArrow(_context_rows(buckets), f"bucket int, {packed}")
-    marks = contexts.groupBy("bucket").applyInArrow(_marks, "doc_id long, start long, end long")
-    marks = marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    marks = marks.mapInArrow(_merge_rows, "content long, starts array<long>, ends array<long>").withColumnRenamed("content", "doc_id")
+    contexts = contexts.select("doc_id", "text", "places", "content").mapInArrow(_context_rows(buckets), f"bucket int, {packed}")
+    marks = contexts.groupBy("bucket").applyInArrow(_marks, "doc_id long, content long, start long, end long")
+    marks = marks.groupBy("doc_id", "content").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    marks = marks.mapInArrow(_merge_rows, "doc_id long, content long, starts array<long>, ends array<long>")
     marks = scratch.save(marks, "marks")
 
     later = sizes.join(firsts.select("content", F.col("doc_id").alias("first_id")), "content").where("doc_id > first_id").distinct()
-    whole = later.select("doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array(F.col("n").cast("long")).alias("ends"))
+    whole = later.select("doc_id", "content", F.array(F.lit(0).cast("long")).alias("starts"), F.array(F.col("n").cast("long")).alias("ends"))
     return scratch.save(marks.union(whole), "spans")
 
 
@@ -356,9 +368,10 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_spans(documents: DataFrame) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "repeated-passages")
     spans = repeated_spans(documents, scratch)
-    held = spans.agg(F.sum(F.size("starts") * 2 + 4)).first()[0] or 0
-    spans = spans.select("doc_id", F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
-    return documents.join(_small(spans, held), "doc_id", "left")
+    held = spans.agg(F.sum(F.size("starts") * 2 + 5)).first()[0] or 0
+    spans = spans.select("doc_id", F.col("content").alias("_content"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
+    documents = documents.withColumn("_content", F.xxhash64("text"))
+    return documents.join(_small(spans, held), ["doc_id", "_content"], "left")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

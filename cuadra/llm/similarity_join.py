@@ -235,11 +235,14 @@ def _unpack_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _full_sets(words: int):
+    """The members of the wanted sets; an id's other texts have other sets."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             sets = shingle_sets(*text_buffer(batch.column(1)), words)
+            found = [(name, s.tobytes()) for name, s in zip(batch.column(0).to_pylist(), sets) if len(s) and _set_id(s) == name]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "members"]
+                [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())], ["set_id", "members"]
             )
 
     return run

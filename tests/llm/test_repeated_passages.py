@@ -61,6 +61,18 @@ def test_texts_keep_other_columns(spark):
     assert sorted(map(tuple, remove_repeats(table).collect())) == [(1, copy, "a"), (2, "new ", "b"), (3, None, "c")]
 
 
+def test_texts_that_share_an_id(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(20):  # invented texts, two for each of the first ids
+        for k in (100, 200):
+            passage = "".join(rng.choice("abcdefgh") for _ in range(150))
+            rows += [(i, "x" * (k // 20) + passage), (i + k, "new " + passage)]
+    expected = [(i, 0 if i < 100 else 150) for i, _ in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted((r.doc_id, r.n_removed) for r in repeat_digests(table).collect()) == sorted(expected)
+
+
 def test_empty_table(spark):
     assert repeat_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -48,6 +48,17 @@ def test_groups_equal_all_pairs(spark):
     assert found == all_pairs(rows)
 
 
+def test_texts_that_share_an_id(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(20):  # invented texts, two for each of the first ids, and a near copy of each
+        for k in (100, 200):
+            text = [f"w{rng.randrange(10_000)}" for _ in range(100)]
+            rows += [(i, " ".join(text)), (i + k, " ".join([*text, "more"]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {(r.doc_id, r.component_id) for r in similar_groups(table).collect()} == {(i, i % 100) for i, _ in rows}
+
+
 def test_empty_table(spark):
     result = similar_groups(spark.createDataFrame([], "doc_id long, text string"))
     assert result.columns == ["doc_id", "n_shingles", "component_id"]
