@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.llm.byte_bpe import decode_ids, encode_text
 from cuadra.llm.decontamination import find_contamination
 from cuadra.llm.html_text import extract_pages
 from cuadra.llm.packing import pack_documents
@@ -81,3 +82,14 @@ def toxic_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents")
     chain = train_toxicity(documents, _table(spark, source_dir, "labels"))
     return score_toxicity(documents.select("doc_id", "text"), chain).drop("text")
+
+
+def encoded_documents_job(spark: SparkSession, source_dir: str, ranks: str | None = None) -> DataFrame:
+    """Every document as byte-level BPE tokens, and the text decoded from them."""
+    ranks = ranks or tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = _table(spark, source_dir, "documents").select("doc_id", encode_text("text", ranks).alias("ids"))
+    decoded = encoded.withColumn("decoded", decode_ids("ids", ranks))
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
