@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces that each worker process remembers, and how long they may be.
-MAX_PIECES, MAX_PIECE_CHARS = 500_000, 40
+MAX_PIECES, MAX_PIECE_CHARS = 1_000_000, 40
 #: Neighbouring tokens whose compatibility each worker process remembers.
 MAX_PAIRS = 500_000
 
@@ -82,10 +82,14 @@ class ByteBpe:
         """The tokens of one piece, as merging would leave them."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        letters = piece.decode("latin-1")
+        path = [token for _, token in self.vocabulary.iter_long(letters)]
+        if all(map(self.compatible, [None, *path], path)):
+            return path
         longest = [0] * len(piece)
-        for end, token in self.vocabulary.iter(piece.decode("latin-1")):
+        for end, token in self.vocabulary.iter(letters):
             longest[end + 1 - len(self.tokens[token])] = token  # matches come by their end, so the longest is last
-        path: list[int] = []
+        path = []
         at, token, dead = 0, longest[0], bytearray(len(piece) + 1)
         while True:
             before = path[-1] if path else None
