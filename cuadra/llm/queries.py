@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.llm.byte_bpe import decode_ids, encode_text
+from cuadra.llm.centroids import with_inertia
 from cuadra.llm.decontamination import find_contamination
 from cuadra.llm.html_text import extract_pages
 from cuadra.llm.packing import pack_documents
@@ -17,6 +18,7 @@ from cuadra.llm.repeated_passages import repeat_digests
 from cuadra.llm.sharding import shard_by_slots
 from cuadra.llm.similarity_join import similar_groups
 from cuadra.llm.storage import Scratch
+from cuadra.llm.token_alignment import align_tokens
 from cuadra.llm.token_files import read_token_index, write_token_files
 from cuadra.llm.tokens import tokenizer_file
 from cuadra.llm.topk_search import top_neighbours
@@ -93,3 +95,16 @@ def encoded_documents_job(spark: SparkSession, source_dir: str, ranks: str | Non
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens_job(spark: SparkSession, source_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    a_file, b_file = a_file or tokenizer_file(), b_file or tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, source_dir, "documents").select("doc_id", "text"), a_file, b_file)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def clustered_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's cluster among sixteen, with the clusters' inertia."""
+    return with_inertia(_table(spark, source_dir, "embeddings"))

@@ -32,6 +32,11 @@ _LETTERS = _byte_letters()
 _SPACE = _LETTERS[32]
 
 
+def byte_values() -> dict[str, int]:
+    """The byte that each letter of byte-level vocabularies stands for."""
+    return {letter: byte for byte, letter in _LETTERS.items()}
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
