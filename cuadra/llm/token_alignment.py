@@ -24,6 +24,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ from cuadra.llm.tokens import byte_values
 
 #: Words that each worker process remembers, and characters in them.
 MAX_WORDS, MAX_CHARS = 700_000, 50_000_000
-#: Texts cut into words at a time.
-TEXTS = 256
+#: Texts cut into words at a time, and new words encoded in one row.
+TEXTS, ROW_WORDS = 256, 500
 #: Distinct pairs in a segment, segments looked up in one pass, and pairs summed in one task.
 SEGMENT_PAIRS, SLICE_SEGMENTS, TASK_PAIRS = 1 << 16, 48, 1 << 22
 #: Vectors added by one task of the tree.
@@ -71,6 +72,10 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_file)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
+        # Ids as text with the sign that follows them: inside a group, before its second half, after it.
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.names, self.last_a, self.last_b = (np.array([f"{i}{sign}" for i in ids], object) for sign in ",|;")
         self.clear()
 
     def clear(self) -> None:
@@ -93,38 +98,56 @@ class Aligner:
         return parts
 
     def _learn(self, parts: set[str]) -> None:
-        new = [p for p in parts if p not in self.known and p not in self.apart]
-        texts = [p[1:] if p[:1] == " " else p for p in new]
-        found = zip(new, texts, self.a.encode_batch([" " + t for t in texts], add_special_tokens=False), self.b.encode(texts, num_threads=1))
-        for part, text, a, b in found:
-            edges = part[:1] != " " and (not part or part[0].isspace() or part[-1].isspace())
-            aligned = None if edges else self._aligned((" " + text).encode(), a.ids, b)
-            if aligned:
-                self.known[part] = aligned
-                self.chars += len(part)
-            else:
+        words, others = [], []
+        for part in parts:
+            if part in self.known or part in self.apart:
+                continue
+            elif part[:1] == " ":
+                others.append([part])
+            elif not part or part[0].isspace() or part[-1].isspace():
                 self.apart.add(part)
-
-    def _aligned(self, text: bytes, a: list[int], b: list[int]) -> tuple | None:
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return None
-        links, groups, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i += step_a
-            j += step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                from_i, from_j = i, j
-                if i == len(a):
-                    return len(a), len(b), len(groups), ";".join(groups), np.array(links, "<u8").tobytes()
-            if step_a:
-                a_end += len(a_bytes[i])
-            if step_b:
-                b_end += len(b_bytes[j])
+            else:
+                words.append(part)
+        # Words are encoded many at a time, with single spaces between them.
+        rows = [words[at : at + ROW_WORDS] for at in range(0, len(words), ROW_WORDS)] + others
+        while rows:
+            texts = [" ".join(row).removeprefix(" ") for row in rows]
+            a = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
+            failed, whole = [], []
+            for row, text, a_ids, b_ids in zip(rows, texts, (e.ids for e in a), self.b.encode(texts, num_threads=1)):
+                given = (" " + text).encode()
+                if b"".join(map(self.a_bytes.__getitem__, a_ids)) == given == b"".join(map(self.b_bytes.__getitem__, b_ids)):
+                    whole.append((row, a_ids, b_ids))
+                elif len(row) > 1:
+                    failed += [[part] for part in row]
+                else:
+                    self.apart.update(row)
+            if whole:
+                own, a_ids, b_ids = ([*chain.from_iterable(x)] for x in zip(*whole))
+                self.known.update(zip(own, self._aligned(own, np.array(a_ids), np.array(b_ids))))
+                self.chars += sum(map(len, own))
+            rows = failed
+
+    def _aligned(self, parts: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> Iterator[tuple]:
+        """Align the tokens of many parts, laid end to end, at once."""
+        ends = np.cumsum([len(part.encode()) + (part[0] != " ") for part in parts])
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        first = np.searchsorted(b_ends, a_ends - self.a_sizes[a_ids], "right")
+        links = np.searchsorted(b_ends - self.b_sizes[b_ids], a_ends, "left") - first
+        linked = np.repeat(first - np.cumsum(links) + links, links) + np.arange(links.sum())
+        pairs = (np.repeat(a_ids, links) << 32 | b_ids[linked]).astype("<u8").tobytes()
+        a_cuts, b_cuts = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        groups = np.concatenate([np.cumsum(a_cuts) - a_cuts, np.cumsum(b_cuts) - b_cuts])
+        names = np.concatenate([np.where(a_cuts, self.last_a[a_ids], self.names[a_ids]), np.where(b_cuts, self.last_b[b_ids], self.names[b_ids])])
+        names = names[np.argsort(groups, kind="stable")].tolist()
+        # How many tokens, groups and links lie before the end of each part.
+        a_before, b_before = np.searchsorted(a_ends, ends, "right"), np.searchsorted(b_ends, ends, "right")
+        groups_before, links_before = np.cumsum(a_cuts)[a_before - 1], np.cumsum(links)[a_before - 1]
+        last = (0, 0, 0, 0)
+        for now in zip(a_before.tolist(), b_before.tolist(), groups_before.tolist(), links_before.tolist()):
+            text = "".join(names[last[0] + last[1] : now[0] + now[1]])[:-1]
+            yield now[0] - last[0], now[1] - last[1], now[2] - last[2], text, pairs[8 * last[3] : 8 * now[3]]
+            last = now
 
 
 @lru_cache(1)
