@@ -21,7 +21,6 @@ import os
 import pickle
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -39,7 +38,7 @@ from cuadra.llm.storage import Scratch
 from cuadra.llm.tokens import byte_values
 
 #: Words that each worker process remembers, and characters in them.
-MAX_WORDS, MAX_CHARS = 700_000, 50_000_000
+MAX_WORDS, MAX_CHARS = 900_000, 50_000_000
 #: Texts cut into words at a time, and new words encoded in one row.
 TEXTS, ROW_WORDS = 256, 500
 #: Distinct pairs in a segment, segments looked up in one pass, and pairs summed in one task.
@@ -58,8 +57,25 @@ _CUTS = (
 )
 
 
+class _Places(dict):
+    """Numbers parts of texts in the order in which they first come."""
+
+    new: list[str]
+
+    def __missing__(self, part: str) -> int:
+        self.new.append(part)
+        place = self[part] = len(self)
+        return place
+
+
+def _room(rows: np.ndarray, n: int) -> np.ndarray:
+    """The array, doubled with zeros if it holds fewer than n rows."""
+    return rows if len(rows) >= n else np.concatenate([rows, np.zeros((max(n, 1_024), *rows.shape[1:]), rows.dtype)])
+
+
 class Aligner:
-    """Aligns words and texts; remembers ``(n_a, n_b, n_groups, groups, links)``."""
+    """Aligns words and texts, and remembers them by their place: ``sizes`` (numbers
+    of tokens of both tokenizers, groups and links), ``groups`` and ``links``."""
 
     def __init__(self, a_file: str, b_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -79,33 +95,41 @@ class Aligner:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, tuple] = {}
-        self.apart: set[str] = set()  # what can't stand alone
+        self.places = _Places()
+        self.places.new = []
+        self.sizes, self.apart = np.zeros((0, 4), np.int64), np.zeros(0, bool)
+        self.groups: list[str] = []
+        self.links: list[bytes] = []
         self.chars = 0
 
     def full(self) -> bool:
-        return len(self.known) + len(self.apart) > MAX_WORDS or self.chars > MAX_CHARS
+        return len(self.places) > MAX_WORDS or self.chars > MAX_CHARS
 
-    def cut(self, texts: list[str | None]) -> list[list[str]]:
-        """Each text as parts that are known and can stand alone; none if the text has no tokens."""
-        parts: list[list[str]] = [[] for _ in texts]
+    def cut(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The places of each text's parts, all of which can stand alone; none if the text has no tokens."""
+        parts = [np.zeros(0, np.int64) for _ in texts]
         left = [i for i, text in enumerate(texts) if text]
         for way in _CUTS:
             for i in left:
-                parts[i] = way(texts[i])
-            self._learn(set().union(*(parts[i] for i in left)))
-            left = [i for i in left if not self.apart.isdisjoint(parts[i])]
+                parts[i] = np.fromiter(map(self.places.__getitem__, way(texts[i])), np.int64)
+            self._learn()
+            left = [i for i in left if self.apart[parts[i]].any()]
         return parts
 
-    def _learn(self, parts: set[str]) -> None:
+    def _learn(self) -> None:
+        """Align the parts that came for the first time."""
+        new, self.places.new = self.places.new, []
+        n = len(self.places)
+        self.sizes, self.apart = _room(self.sizes, n), _room(self.apart, n)
+        self.groups += [""] * len(new)
+        self.links += [b""] * len(new)
+        self.chars += sum(map(len, new))
         words, others = [], []
-        for part in parts:
-            if part in self.known or part in self.apart:
-                continue
-            elif part[:1] == " ":
+        for part in new:
+            if part[:1] == " ":
                 others.append([part])
             elif not part or part[0].isspace() or part[-1].isspace():
-                self.apart.add(part)
+                self.apart[self.places[part]] = True
             else:
                 words.append(part)
         # Words are encoded many at a time, with single spaces between them.
@@ -121,14 +145,13 @@ class Aligner:
                 elif len(row) > 1:
                     failed += [[part] for part in row]
                 else:
-                    self.apart.update(row)
+                    self.apart[self.places[row[0]]] = True
             if whole:
                 own, a_ids, b_ids = ([*chain.from_iterable(x)] for x in zip(*whole))
-                self.known.update(zip(own, self._aligned(own, np.array(a_ids), np.array(b_ids))))
-                self.chars += sum(map(len, own))
+                self._align(own, np.array(a_ids), np.array(b_ids))
             rows = failed
 
-    def _aligned(self, parts: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> Iterator[tuple]:
+    def _align(self, parts: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> None:
         """Align the tokens of many parts, laid end to end, at once."""
         ends = np.cumsum([len(part.encode()) + (part[0] != " ") for part in parts])
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
@@ -142,12 +165,14 @@ class Aligner:
         names = names[np.argsort(groups, kind="stable")].tolist()
         # How many tokens, groups and links lie before the end of each part.
         a_before, b_before = np.searchsorted(a_ends, ends, "right"), np.searchsorted(b_ends, ends, "right")
-        groups_before, links_before = np.cumsum(a_cuts)[a_before - 1], np.cumsum(links)[a_before - 1]
-        last = (0, 0, 0, 0)
-        for now in zip(a_before.tolist(), b_before.tolist(), groups_before.tolist(), links_before.tolist()):
-            text = "".join(names[last[0] + last[1] : now[0] + now[1]])[:-1]
-            yield now[0] - last[0], now[1] - last[1], now[2] - last[2], text, pairs[8 * last[3] : 8 * now[3]]
-            last = now
+        before = np.column_stack([a_before, b_before, np.cumsum(a_cuts)[a_before - 1], np.cumsum(links)[a_before - 1]])
+        places = [self.places[part] for part in parts]
+        self.sizes[places] = np.diff(before, axis=0, prepend=0)
+        name, pair = 0, 0
+        for place, name_end, pair_end in zip(places, (a_before + b_before).tolist(), (8 * before[:, 3]).tolist()):
+            self.groups[place] = "".join(names[name:name_end])[:-1]
+            self.links[place] = pairs[pair:pair_end]
+            name, pair = name_end, pair_end
 
 
 @lru_cache(1)
@@ -156,11 +181,11 @@ def aligner_for(a_file: str, b_file: str) -> Aligner:
     return Aligner(a_file, b_file)
 
 
-def _pair_counts(aligner: Aligner, times: Counter) -> pa.RecordBatch:
-    """The distinct pairs of ids in words, with their links in all their occurrences."""
-    links = [aligner.known[part][4] for part in times]
-    pairs = np.frombuffer(b"".join(links), "<u8")
-    weights = np.repeat(np.fromiter(times.values(), np.int64, len(times)), [len(x) // 8 for x in links])
+def _pair_counts(aligner: Aligner, times: np.ndarray) -> pa.RecordBatch:
+    """The distinct pairs of ids in known words, with their links in all the words' occurrences."""
+    used = np.flatnonzero(times)
+    pairs = np.frombuffer(b"".join([aligner.links[place] for place in used.tolist()]), "<u8")
+    weights = np.repeat(times[used], aligner.sizes[used, 3])
     order = np.argsort(pairs)
     starts = np.flatnonzero(np.diff(pairs[order], prepend=~pairs[order][:1]))
     sums = np.add.reduceat(weights[order], starts) if len(starts) else weights
@@ -169,15 +194,16 @@ def _pair_counts(aligner: Aligner, times: Counter) -> pa.RecordBatch:
 
 def _count_pairs(a_file: str, b_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, times = aligner_for(a_file, b_file), Counter()
+        aligner, times = aligner_for(a_file, b_file), np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 if aligner.full():
                     yield _pair_counts(aligner, times)
-                    times.clear()
+                    times = np.zeros(0, np.int64)
                     aligner.clear()
-                for parts in aligner.cut(batch.column(0).slice(at, TEXTS).to_pylist()):
-                    times.update(parts)
+                parts = np.concatenate(aligner.cut(batch.column(0).slice(at, TEXTS).to_pylist()))
+                times = _room(times, len(aligner.places))
+                np.add.at(times, parts, 1)
         yield _pair_counts(aligner, times)
 
     return run
@@ -238,13 +264,13 @@ class _Lookup:
     """Counts of one slice of segments, and what they say about known words."""
 
     def __init__(self, aligner: Aligner, segments: list[tuple[bytes, bytes]], highest: np.ndarray):
-        self.aligner, self.highest = aligner, highest
+        self.aligner = aligner
+        self.highest = np.pad(highest, (0, len(aligner.b_bytes) - len(highest)))
         self.segments = [(pickle.loads(places), np.frombuffer(counts, np.int64)) for places, counts in segments]
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.numbers = np.zeros((0, 6), np.int64)
+        self.links, self.known = np.zeros((0, 2), np.int64), 0  # best links and summed counts, by place
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """Corpus-wide counts of pairs, 0 for those of other slices."""
@@ -255,27 +281,26 @@ class _Lookup:
             found[place >= 0] = counts[place[place >= 0]]
         return found[where]
 
-    def learn(self, parts: set[str]) -> None:
-        new = [p for p in parts if p not in self.rows]
-        if new:
-            known = [self.aligner.known[p] for p in new]
-            pairs = np.frombuffer(b"".join(k[4] for k in known), "<u8")
-            n_links = np.array([len(k[4]) // 8 for k in known])
-            starts, counts = np.cumsum(n_links) - n_links, self.counts(pairs)
-            best = (counts > 0) & (counts == self.highest[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)])
-            found = [np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(counts, starts)]
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.numbers = np.concatenate([self.numbers, np.column_stack([np.array([k[:3] for k in known]), n_links, *found])])
+    def learn(self) -> None:
+        """Look up the pairs of words that the aligner has learnt since."""
+        n, new = len(self.aligner.places), slice(self.known, len(self.aligner.places))
+        pairs = np.frombuffer(b"".join(self.aligner.links[new]), "<u8")
+        counts = self.counts(pairs)
+        best = (counts > 0) & (counts == self.highest[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)])
+        summed = np.pad(np.cumsum(np.column_stack([best, counts]), axis=0), ((1, 0), (0, 0)))
+        ends = np.cumsum(self.aligner.sizes[new, 3])
+        self.links, self.known = _room(self.links, n), n
+        self.links[new] = np.diff(summed[ends], axis=0, prepend=0)
 
     def describe(self, texts: list[str | None]) -> Iterator[tuple]:
-        if self.aligner.full() or len(self.rows) > MAX_WORDS:
+        if self.aligner.full():
             self.aligner.clear()
             self.clear()
         parts = self.aligner.cut(texts)
-        self.learn(set().union(*parts))
+        self.learn()
         for own in parts:
-            numbers = self.numbers[np.fromiter(map(self.rows.__getitem__, own), np.int64, len(own))].sum(axis=0)
-            yield *numbers.tolist(), ";".join([self.aligner.known[p][3] for p in own])
+            sizes, links = self.aligner.sizes[own].sum(axis=0), self.links[own].sum(axis=0)
+            yield *sizes.tolist(), *links.tolist(), ";".join(map(self.aligner.groups.__getitem__, own.tolist()))
 
 
 @lru_cache(1)
@@ -320,7 +345,7 @@ def align_tokens(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
     counts = count_links(documents.select("text"), a_file, b_file, scratch)
     highest = counts.mapInArrow(_highest_counts, "b long, highest long").groupBy("b").agg(F.max("highest"))
     by_id = dict(highest.collect())  # at most one row per id of the second vocabulary
-    highest = np.zeros(max(by_id, default=0) + 1, np.int64)
+    highest = np.zeros(max(by_id, default=-1) + 1, np.int64)
     highest[list(by_id)] = list(by_id.values())
     segments = (counts.agg(F.max("segment")).first()[0] or 0) + 1
     kept = [c for c in documents.columns if c not in _FIELDS]
