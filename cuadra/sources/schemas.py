@@ -63,11 +63,31 @@ SCHEMAS: dict[str, StructType] = {
         "fecha_venc_cuota:ts",
     ),
     "sucursal": _schema("id_sucursal:long", "direccion:str"),
+    "pago_cuota": _schema(
+        "id_pago_cuota:long", "nro_tarjeta:long", "nro_transaccion:long", "nro_cuota:long",
+        "fecha_pago:ts", "monto:long",
+    ),
     # retailer
     "factura": _schema(
         "numfactura:long", "fecha:ts", "rutcliente:str", "neto:long", "iva:long", "total:long",
         "codpago:long",
     ),
+    # prescriptions; rx_registros holds twelve tables, each filling its own columns
+    "rx_registros": _schema(
+        "tabla:str", "codigo:long", "nombre:str", "descripcion:str", "id_region:long", "dosis_recomendada:str",
+        "stock:long", "id_tipo_med:long", "precio_unitario:long", "dv:str", "pnombre:str", "snombre:str",
+        "ap_paterno:str", "ap_materno:str", "telefono:long", "calle:str", "numero:long", "id_comuna:long",
+        "fecha_nacimiento:ts", "id_especialidad:long", "id_receta:long", "fecha_pago:ts", "monto:long",
+        "id_banco:long", "id_metodo_pago:long",
+    ),
+    "rx_receta": _schema(
+        "id_receta:long", "fecha_emision:ts", "fecha_vencimiento:ts", "observaciones:str", "rut_pac:long",
+        "rut_med:long", "rut_digitador:long", "id_diagnostico:long", "id_tipo_receta:long",
+    ),
+    "rx_dosis": _schema(
+        "id_receta:long", "id_medicamento:long", "unidades_medicamento:long", "frecuencia_dosis:str",
+        "dias_tratamiento:long",
+    ),
 }
 
 CLINIC_TABLES = ("bono_consulta", "pagos", "paciente", "medico", "salud", "catalogo")

@@ -173,11 +173,13 @@ class Warehouse:
             return None
         return self.spark.read.parquet(f"{self.path(name)}/v={versions[-1]:08d}")
 
-    def write_snapshot(self, df: DataFrame, name: str) -> DataFrame:
+    def write_snapshot(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Write the next version, with a folder for each value of ``by``."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         target = f"{self.path(name)}/v={nxt:08d}"
-        df.write.mode("overwrite").parquet(target)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(by) if by else writer).parquet(target)
         return self.spark.read.parquet(target)
 
     # -- run markers ---------------------------------------------------------
