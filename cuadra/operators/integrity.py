@@ -166,6 +166,15 @@ def orphans(child: DataFrame, column: str, parent_keys: DataFrame, reference: st
     )
 
 
+def composite_orphans(child: DataFrame, columns: Sequence[str], parent: DataFrame) -> DataFrame:
+    """Combinations of ``columns`` that no single parent row has, with the number of
+    child rows (``row_count``). A combination with a NULL passes; parts found only in
+    different parent rows don't count as a match. The child side is counted per
+    combination before the anti join."""
+    values = child.where(~any_null(columns)).groupBy(*columns).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return values.join(parent.select(*columns), list(columns), "left_anti")
+
+
 def self_reference_orphans(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Rows whose parent is not an id of the same table (NULL passes)."""
     ids = df.select(F.col(id_col).alias("_id"))

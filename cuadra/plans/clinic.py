@@ -40,6 +40,7 @@ from cuadra.operators.dedup import (
     with_paid_flag,
 )
 from cuadra.operators.sketches import approx_distinct, approx_quantiles
+from cuadra.plans.names import PublishedNames
 from cuadra.sources.lifecycle import payment_method_code
 from cuadra.sources.tables import Tables, table_path
 from cuadra.sources.warehouse import Warehouse, publish_view
@@ -207,7 +208,8 @@ def budget_projection(
     paciente: DataFrame, salud: DataFrame, vouchers: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Per patient: this year's voucher count and total, age and health
-    system; kept at or below last year's mean count per patient."""
+    system; kept at or below last year's mean count per patient. Plans without a
+    system code are left out; system codes are typed in any case, with blanks."""
     year = as_of.year
     threshold = visit_threshold(vouchers, year - 1)
     this_year = (
@@ -215,11 +217,7 @@ def budget_projection(
         .groupBy("pac_run")
         .agg(F.count(F.lit(1)).alias("cantidad_bonos"), F.sum("costo").alias("monto_total_bonos"))
     )
-    systems = salud.where(
-        F.col("tipo_sal_id").isNotNull()
-        & F.col("sistema_salud").isNotNull()
-        & ~F.col("tipo_sal_id").isin(*EXCLUDED_SYSTEMS)
-    ).select("sal_id", "sistema_salud")
+    systems = salud.where(~F.upper(F.trim("tipo_sal_id")).isin(*EXCLUDED_SYSTEMS)).select("sal_id", "sistema_salud")
     rows = paciente.join(systems, "sal_id").join(this_year, "pac_run", "left")
     return rows.select(
         F.lit(year).cast("int").alias("annio_calculo"),
@@ -228,7 +226,7 @@ def budget_projection(
         age_years(ts_lit(as_of), "fecha_nacimiento").alias("edad"),
         F.coalesce("cantidad_bonos", F.lit(0)).cast("bigint").alias("cantidad_bonos"),
         F.coalesce("monto_total_bonos", F.lit(0)).cast("bigint").alias("monto_total_bonos"),
-        F.upper("sistema_salud").alias("sistema_salud"),
+        F.coalesce(F.upper("sistema_salud"), F.lit("Sin Sistema")).alias("sistema_salud"),
     ).where(F.col("cantidad_bonos") <= threshold)
 
 
@@ -277,10 +275,11 @@ def cost_recalculation_job(spark, source_dir, as_of=None, vouchers=None):
 
 # -- raise by role -----------------------------------------------------------
 
-def raise_by_role(medico: DataFrame, catalogo: DataFrame, word: str = "ATENCIÓN") -> DataFrame:
+def raise_by_role(medico: DataFrame, cargos: DataFrame, word: str = "ATENCIÓN") -> DataFrame:
     """Doctors whose post name contains ``word`` (case-insensitive,
-    accent-sensitive), with current salary and a 15% raise."""
-    posts = catalog_list(catalogo, "CARGO").where(F.upper("nombre").contains(word))
+    accent-sensitive), with current salary and a 15% raise. ``cargos`` holds
+    the distinct ``codigo, nombre`` of the posts."""
+    posts = cargos.where(F.upper("nombre").contains(word))
     rows = medico.join(posts, F.col("car_id") == F.col("codigo"))
     sueldo = F.coalesce(F.col("sueldo_base"), F.lit(0))
     return rows.select(
@@ -297,8 +296,9 @@ def raise_by_role(medico: DataFrame, catalogo: DataFrame, word: str = "ATENCIÓN
 
 
 def raise_by_role_job(spark, source_dir):
-    t = Tables(spark, source_dir)
-    view = publish_view(raise_by_role(t.medico, t.catalogo), "vw_aum_medico_x_cargo")
+    """The report reads doctors and posts through their published names only."""
+    names = PublishedNames(spark, source_dir).publish()
+    view = publish_view(raise_by_role(names["syn_med"], names["syn_crg"]), "vw_aum_medico_x_cargo")
     return view.orderBy(F.col("sueldo_aumentado").desc(), "rut_med")
 
 

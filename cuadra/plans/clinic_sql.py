@@ -52,9 +52,9 @@ threshold AS (SELECT CASE WHEN count(*) > 0 THEN (2 * sum(n) + count(*)) // (2 *
 cur AS (SELECT pac_run, count(*) AS n, sum(costo) AS s FROM cv WHERE {in_year('fecha_bono', _Y)} GROUP BY pac_run)
 SELECT CAST({_Y} AS INTEGER) AS annio_calculo, p.pac_run, p.dv_run, {age('p.fecha_nacimiento', DEFAULT_AS_OF)} AS edad,
        CAST(coalesce(c.n, 0) AS BIGINT) AS cantidad_bonos, CAST(coalesce(c.s, 0) AS BIGINT) AS monto_total_bonos,
-       upper(s.sistema_salud) AS sistema_salud
+       coalesce(upper(s.sistema_salud), 'Sin Sistema') AS sistema_salud
 FROM paciente p JOIN salud s ON s.sal_id = p.sal_id LEFT JOIN cur c ON c.pac_run = p.pac_run CROSS JOIN threshold
-WHERE s.tipo_sal_id IS NOT NULL AND s.sistema_salud IS NOT NULL AND s.tipo_sal_id NOT IN ('I', 'CP')
+WHERE upper(trim(s.tipo_sal_id)) NOT IN ('I', 'CP')
   AND coalesce(c.n, 0) <= threshold.t
 """
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cuadra.functions import is_clock
 from cuadra.operators.integrity import (
     capacity,
+    composite_orphans,
     failed_rules,
     failing_key_rows,
     membership_flag,
@@ -28,7 +29,7 @@ from cuadra.operators.integrity import (
     self_reference_orphans,
     union_all,
 )
-from cuadra.sources.tables import Tables
+from cuadra.sources.tables import Tables, table_path
 from cuadra.sources.warehouse import Warehouse
 
 REQUIRED = {
@@ -97,6 +98,12 @@ REFERENCES = [
     ("cuota_tarjetas", "nro_transaccion", "transaccion_tarjeta_deudor", "nro_transaccion", None),
 ]
 
+# (child table, parent table, columns that refer together)
+COMPOSITE_REFERENCES = [
+    ("cuota_tarjetas", "transaccion_tarjeta_deudor", ["nro_tarjeta", "nro_transaccion"]),
+    ("pago_cuota", "cuota_tarjetas", ["nro_tarjeta", "nro_transaccion", "nro_cuota"]),
+]
+
 # Allowed check characters of a run, and the code lists of the catalog.
 CHECK_CHARACTERS = ["0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "K"]
 CATALOG_LISTS = ["ESPECIALIDAD", "UNIDAD", "CARGO", "OCUPACION", "TIPO_CLIENTE"]
@@ -154,6 +161,17 @@ def check_foreign_key(t: Tables) -> DataFrame:
     )
 
 
+def check_composite_reference(t: Tables) -> DataFrame:
+    """Instalments of a purchase by another card, and payments of an instalment that
+    the card's purchase doesn't have."""
+    found = []
+    for child, parent, columns in COMPOSITE_REFERENCES:
+        part = F.col("nro_cuota") if "nro_cuota" in columns else F.lit(None).cast("bigint")
+        orphan = composite_orphans(t[child], columns, t[parent])
+        found.append(orphan.select(F.lit(child).alias("reference"), "nro_tarjeta", "nro_transaccion", part.alias("nro_cuota"), "row_count"))
+    return union_all(found)
+
+
 def check_domain(t: Tables) -> DataFrame:
     return union_all(outside_domain(t[name], name, col, allowed) for name, col, allowed in DOMAINS)
 
@@ -188,6 +206,10 @@ def check_foreign_key_job(spark, source_dir):
     return check_foreign_key(Tables(spark, source_dir))
 
 
+def check_composite_reference_job(spark, source_dir):
+    return check_composite_reference(Tables(spark, source_dir))
+
+
 def check_domain_job(spark, source_dir):
     return check_domain(Tables(spark, source_dir))
 
@@ -330,10 +352,12 @@ def tag_voucher_rules(bono: DataFrame, paciente: DataFrame, medico: DataFrame, c
     return flagged.select(*bono.columns, failed_rules(rules).alias("reglas_fallidas"))
 
 
-def validated_load_job(spark, source_dir, warehouse=None, load_id: str = "bono_consulta"):
+def validated_load_job(spark, source_dir, warehouse=None, load_id: str | None = None):
     """Append clean voucher rows to the voucher table, write the rejects
-    with their failed rules, and return every row tagged."""
+    with their failed rules, and return every row tagged. Each delivery is a
+    load of its own; repeating one replaces its rows."""
     wh = warehouse or Warehouse.for_source(spark, source_dir)
+    load_id = load_id or wh.fingerprint(table_path(source_dir, "bono_consulta"))
     t = Tables(spark, source_dir)
     tagged = tag_voucher_rules(t.bono_consulta, t.paciente, t.medico, t.catalogo)
     clean = tagged.where(F.size("reglas_fallidas") == 0).drop("reglas_fallidas")

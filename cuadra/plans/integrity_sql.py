@@ -99,6 +99,21 @@ def _orphans(child, col, parent, pcol, lista) -> str:
 
 CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(_orphans(*ref) for ref in REFERENCES)
 
+CHECK_COMPOSITE_REFERENCE_SQL = """
+SELECT 'cuota_tarjetas' AS reference, c.nro_tarjeta, c.nro_transaccion, CAST(NULL AS BIGINT) AS nro_cuota, count(*) AS row_count
+FROM cuota_tarjetas c
+WHERE c.nro_tarjeta IS NOT NULL AND c.nro_transaccion IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM transaccion_tarjeta_deudor t WHERE t.nro_tarjeta = c.nro_tarjeta AND t.nro_transaccion = c.nro_transaccion)
+GROUP BY ALL
+UNION ALL
+SELECT 'pago_cuota', p.nro_tarjeta, p.nro_transaccion, p.nro_cuota, count(*)
+FROM pago_cuota p
+WHERE p.nro_tarjeta IS NOT NULL AND p.nro_transaccion IS NOT NULL AND p.nro_cuota IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM cuota_tarjetas c
+    WHERE c.nro_tarjeta = p.nro_tarjeta AND c.nro_transaccion = p.nro_transaccion AND c.nro_cuota = p.nro_cuota)
+GROUP BY ALL
+"""
+
 
 def _domain(table, col, allowed) -> str:
     values = ", ".join(_lit(v) for v in allowed)

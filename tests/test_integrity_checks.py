@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cuadra.operators.integrity import composite_orphans
 from cuadra.plans import integrity, integrity_sql
 from cuadra.sources.warehouse import Warehouse
 from tests.conftest import assert_matches_sql
@@ -13,6 +14,7 @@ CASES = [
     (integrity.check_primary_key_job, integrity_sql.CHECK_PRIMARY_KEY_SQL),
     (integrity.check_unique_job, integrity_sql.CHECK_UNIQUE_SQL),
     (integrity.check_foreign_key_job, integrity_sql.CHECK_FOREIGN_KEY_SQL),
+    (integrity.check_composite_reference_job, integrity_sql.CHECK_COMPOSITE_REFERENCE_SQL),
     (integrity.check_domain_job, integrity_sql.CHECK_DOMAIN_SQL),
     (integrity.check_range_job, integrity_sql.CHECK_RANGE_SQL),
     (integrity.constraint_migration_job, integrity_sql.CONSTRAINT_MIGRATION_SQL),
@@ -84,3 +86,9 @@ def test_nulls_pass_unique_reference_and_domain_rules(spark):
     assert [r.value for r in outside_domain(df, "t", "estado", ["A"]).collect()] == ["x"]
     keys = {r.key_value: (r.row_count, r.distinct_rows) for r in repeated_keys(df, "t", ["id"]).collect()}
     assert keys == {"3": (2, 2)}
+
+
+def test_parts_in_different_parent_rows_are_no_match(spark):
+    parent = spark.createDataFrame([(1, 10), (2, 20)], "a int, b int")
+    child = spark.createDataFrame([(1, 10), (1, 20), (1, 20), (None, 20), (3, None)], "a int, b int")
+    assert [tuple(r) for r in composite_orphans(child, ["a", "b"], parent).collect()] == [(1, 20, 2)]
