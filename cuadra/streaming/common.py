@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadra.sources.schemas import SCHEMAS
-from cuadra.sources.warehouse import checkpoint_root, source_namespace
+from cuadra.sources.warehouse import Warehouse, checkpoint_root, source_namespace
 
 
 def stream_path(source_dir: str, table: str) -> str:
@@ -34,6 +35,30 @@ def epoch_load(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
+# -- copies that arrive at the same time ---------------------------------------------
+
+def release(wh: Warehouse, name: str, batch: DataFrame, arrival: str, load: str) -> DataFrame:
+    """The rows of this and earlier batches that can be judged now.
+
+    Of copies that arrived at the same time, one wins by its values, and the next
+    batch may still hold another. So rows of the latest arrival time are held back,
+    in load ``load`` of ``<name>_retenidas``, until a later arrival comes."""
+    held = f"{name}_retenidas"
+    rows = batch
+    before = [other for other in wh.load_ids(held) if other < load]
+    if before:
+        rows = rows.unionByName(wh.read_load(held, max(before)))
+    latest = F.col(arrival).eqNullSafe(rows.agg(F.max(arrival)).scalar())
+    wh.append_load(rows.where(latest), held, load)
+    return rows.where(~latest)
+
+
+def held_back(wh: Warehouse, name: str) -> DataFrame:
+    """The rows that still wait for a later arrival."""
+    held = f"{name}_retenidas"
+    return wh.read_load(held, max(wh.load_ids(held)))
+
+
 def default_checkpoint(spark: SparkSession, job: str, sink_root: str) -> str:
     """Stream progress lives next to the sink it feeds: one checkpoint per
     job and output namespace, so progress and sink never part."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.dedup import current_vouchers, first_arrival_transactions
 from cuadra.sources.warehouse import LOAD_COLUMN, Warehouse
-from cuadra.streaming.common import default_checkpoint, epoch_load, read_stream, run_available, stream_path
+from cuadra.streaming.common import default_checkpoint, epoch_load, held_back, read_stream, release, run_available, stream_path
 
 VOUCHER_LOG = "bono_actual_log"
 VOUCHER_CURRENT = "bono_actual_stream"
@@ -97,7 +97,8 @@ def transaction_stream_ingest_job(
     max_files: int | None = None,
     resend_window: timedelta | None = None,
 ) -> DataFrame:
-    """Append each transaction's first copy to the sink.
+    """Append each transaction's first copy to the sink, and return the sink with the
+    first copies that are still held back until a later arrival.
 
     Copies are looked up among all keys of the sink. Where the source bounds how
     late it re-sends, ``resend_window`` limits the lookup to rows that arrived
@@ -107,13 +108,14 @@ def transaction_stream_ingest_job(
 
     def append_first_copies(batch: DataFrame, epoch_id: int) -> None:
         load = epoch_load(epoch_id)
-        first = first_arrival_transactions(batch)
+        ready = release(wh, TRANSACTION_SINK, batch, "fecha_carga", load)
+        first = first_arrival_transactions(ready)
         earlier = _earlier_loads(wh, TRANSACTION_SINK, load)
         if earlier is not None:
             seen = earlier
             if resend_window is not None:
                 seconds = int(resend_window.total_seconds())
-                since = batch.agg(F.min("fecha_carga")).scalar() - F.expr(f"INTERVAL {seconds} SECONDS")
+                since = ready.agg(F.min("fecha_carga")).scalar() - F.expr(f"INTERVAL {seconds} SECONDS")
                 seen = earlier.where(F.col("fecha_carga") >= since)
             seen = seen.select("nro_transaccion")
             first = first.join(seen, "nro_transaccion", "left_anti")
@@ -123,7 +125,9 @@ def transaction_stream_ingest_job(
         spark, stream_path(source_dir, "transaccion_tarjeta_deudor"), "transaccion_tarjeta_deudor", max_files
     )
     run_available(stream, append_first_copies, ck)
-    return wh.read_loads(TRANSACTION_SINK).drop(LOAD_COLUMN)
+    sink = wh.read_loads(TRANSACTION_SINK).drop(LOAD_COLUMN)
+    waiting = first_arrival_transactions(held_back(wh, TRANSACTION_SINK))
+    return sink.unionByName(waiting.join(sink.select("nro_transaccion"), "nro_transaccion", "left_anti"))
 
 
 def payment_stream_dedup_job(

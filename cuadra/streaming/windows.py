@@ -7,17 +7,20 @@ arrives before its window closes, and only its key's first arrival counts.
 
 Per micro-batch, with every write keyed by the epoch:
 
-1. keep the first arrival per key within the batch, and drop keys already
+1. hold back the rows of the latest arrival time, since an equal arrival in
+   the next batch may win over them; they count from the next batch on;
+2. keep the first arrival per key within the rest, and drop keys already
    seen in earlier batches (a correction may move a voucher to another
    window, so a key is remembered even after its first window closed; the
    remembered state is one key column, joined without collecting);
-2. record those keys, and add the on-time rows to per-window partial
+3. record those keys, and add the on-time rows to per-window partial
    aggregates;
-3. advance the arrival watermark (the latest arrival seen) and emit the
+4. advance the arrival watermark (the latest arrival seen) and emit the
    windows that closed between the previous and the new watermark.
 
 Partial aggregates are kept per window; emitted windows are final. The
-final result is the emitted windows plus the still-open ones.
+final result is the emitted windows plus the still-open ones, with the rows
+held back. Those can't belong to an emitted window: it closed before they came.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from cuadra.functions import day_start, hour_start
 from cuadra.operators.dedup import keep_earliest
 from cuadra.sources.warehouse import LOAD_COLUMN, Warehouse
-from cuadra.streaming.common import default_checkpoint, epoch_load, read_stream, run_available, stream_path
+from cuadra.streaming.common import default_checkpoint, epoch_load, held_back, read_stream, release, run_available, stream_path
 
 CLOSES = "_cierre"
 WINDOW = "_ventana"
@@ -63,24 +66,30 @@ class ClosingWindows:
     def _closing(self) -> Column:
         return F.col(WINDOW) + F.expr(f"INTERVAL {int(self.close_after.total_seconds())} SECONDS")
 
-    def process(self, wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
-        seen_t, partial_t, marks_t, out_t = self._tables()
-        load = epoch_load(epoch_id)
-        first = keep_earliest(batch, self.key, self.arrival).withColumn(WINDOW, self._window_start())
+    def _first(self, rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """First arrivals of keys not seen before, with their window and its closing time."""
+        first = keep_earliest(rows, self.key, self.arrival).withColumn(WINDOW, self._window_start())
         first = first.withColumn(CLOSES, self._closing())
-        if [other for other in wh.load_ids(seen_t) if other < load]:
-            seen = wh.read_loads(seen_t).where(F.col(LOAD_COLUMN) < load).select(self.key)
-            first = first.join(seen, self.key, "left_anti")
-        wh.append_load(first.select(self.key, CLOSES), seen_t, load)
+        return first if seen is None else first.join(seen.select(self.key), self.key, "left_anti")
 
-        on_time = first.where(F.col(self.arrival) < F.col(CLOSES))
+    def _partial(self, first: DataFrame) -> DataFrame:
+        """On-time rows, counted and summed per window."""
         group = [*self.dims, WINDOW, CLOSES] + ([self.distinct_of] if self.distinct_of else [])
-        partial = on_time.groupBy(*group).agg(
+        return first.where(F.col(self.arrival) < F.col(CLOSES)).groupBy(*group).agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum(self.amount).alias("_suma"),
             F.count(self.amount).alias("_con_monto"),
         )
-        wh.append_load(partial, partial_t, load)
+
+    def process(self, wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
+        seen_t, partial_t, marks_t, out_t = self._tables()
+        load = epoch_load(epoch_id)
+        seen = None
+        if [other for other in wh.load_ids(seen_t) if other < load]:
+            seen = wh.read_loads(seen_t).where(F.col(LOAD_COLUMN) < load)
+        first = self._first(release(wh, self.name, batch, self.arrival, load), seen)
+        wh.append_load(first.select(self.key, CLOSES), seen_t, load)
+        wh.append_load(self._partial(first), partial_t, load)
         wh.append_load(batch.agg(F.max(self.arrival).alias("_marca")), marks_t, load)
 
         marks = wh.read_loads(marks_t).where(F.col(LOAD_COLUMN) <= load)
@@ -101,13 +110,14 @@ class ClosingWindows:
 
     def result(self, wh: Warehouse) -> DataFrame:
         """Emitted windows plus the windows still open at the last arrival."""
-        _, partial_t, marks_t, out_t = self._tables()
+        seen_t, partial_t, marks_t, out_t = self._tables()
         if not wh.load_ids(partial_t):
             raise ValueError(f"{self.name}: the stream has processed no data yet")
         now = wh.read_loads(marks_t).agg(F.max("_marca")).scalar()
         still_open = wh.read_loads(partial_t).where(now.isNull() | (F.col(CLOSES) > now))
+        waiting = self._partial(self._first(held_back(wh, self.name), wh.read_loads(seen_t)))
         emitted = wh.read_loads(out_t).drop(LOAD_COLUMN)
-        return emitted.unionByName(self.finish(still_open))
+        return emitted.unionByName(self.finish(still_open.drop(LOAD_COLUMN).unionByName(waiting)))
 
 
 def _run(spark, source_dir, table, windows: ClosingWindows, warehouse, checkpoint, max_files, job) -> DataFrame:

@@ -70,21 +70,31 @@ def test_payment_method_codes(spark):
     assert got == [1, 1, 1, 2, 3, None, None]
 
 
-def test_clustered_layout_files_cover_narrow_ranges(spark, sf_mid, scratch_dir):
+def test_clustered_layout_skips_files(spark, sf_mid, scratch_dir):
+    """How many files a branch, an amount and an address prefix leave to read."""
     import pyarrow.parquet as pq
 
-    table = lifecycle.clustered_layout_job(spark, sf_mid, Warehouse(spark, scratch_dir))
-    spans = []
-    for path in table.inputFiles():
-        meta = pq.ParquetFile(path.replace("file://", "")).metadata
-        idx = meta.schema.names.index("id_sucursal")
-        stats = [meta.row_group(i).column(idx).statistics for i in range(meta.num_row_groups)]
-        spans.append((min(s.min for s in stats), max(s.max for s in stats)))
-    spans.sort()
-    overlaps = sum(1 for a, b in zip(spans, spans[1:]) if b[0] < a[1])
-    assert len(spans) > 1 and overlaps == 0
-    plan = table.where(F.col("id_sucursal") == 5)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(id_sucursal), EqualTo(id_sucursal,5)]" in plan
+    table = lifecycle.clustered_layout_job(spark, sf_mid, Warehouse(spark, scratch_dir), rows_per_file=100)
+    files = [f.replace("file://", "") for f in table.inputFiles()]
+
+    def touched(column, low, high):
+        found = 0
+        for path in files:
+            meta = pq.ParquetFile(path).metadata
+            i = meta.schema.names.index(column)
+            stats = [meta.row_group(g).column(i).statistics for g in range(meta.num_row_groups)]
+            found += any(s.has_min_max and s.min <= high and s.max >= low for s in stats)
+        return found
+
+    busiest = table.groupBy("id_sucursal").count().orderBy(F.desc("count")).where("id_sucursal IS NOT NULL").first()[0]
+    one_branch = table.where(F.col("id_sucursal") == busiest)
+    assert 1 < one_branch.select(F.input_file_name()).distinct().count() < len(files) / 3
+    assert "PartitionFilters: [isnotnull(id_sucursal" in one_branch._jdf.queryExecution().executedPlan().toString()
+    starting_a = table.where("direccion_mayus LIKE 'A%'").select(F.input_file_name()).distinct().count()
+    assert touched("direccion_mayus", "A", "A\U0010ffff") == starting_a < len(files) / 2
+    assert touched("monto_total_transaccion", 250_000, 250_100) < len(files) / 2
+    plan = table.where("monto_total_transaccion = 5 AND direccion_mayus LIKE 'A%'")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(monto_total_transaccion,5)" in plan and "StringStartsWith(direccion_mayus,A)" in plan
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])

@@ -76,3 +76,25 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, scratch_dir):
     once = sorted(map(str, windows.DAILY_REVENUE.result(wh).collect()))
     windows.DAILY_REVENUE.process(wh, batch, 0)
     assert sorted(map(str, windows.DAILY_REVENUE.result(wh).collect())) == once
+
+
+@pytest.mark.parametrize("cut", [1, 2, 3])
+def test_tied_copies_in_different_batches(spark, sf_small, scratch_dir, cut):
+    """Made-up copies of one transaction that arrive at the same time: the greatest wins, wherever the batches end."""
+    like = spark.read.parquet(f"{sf_small}/transaccion_tarjeta_deudor.parquet")
+    shape = like.where("monto_total_transaccion IS NOT NULL AND id_sucursal IS NOT NULL").limit(1)
+    copies = [(100, 0), (200, 0), (150, 0), (900, 1)]
+    rows = [shape.withColumn("monto_total_transaccion", F.lit(m).cast("bigint")).withColumn(
+        "fecha_carga", F.col("fecha_transaccion") + F.make_dt_interval(hours=F.lit(h))) for m, h in copies]
+    feed = f"{scratch_dir}/src/transaccion_tarjeta_deudor.parquet"
+    for name, part in (("a", rows[:cut]), ("b", rows[cut:])):
+        frame = part[0]
+        for row in part[1:]:
+            frame = frame.union(row)
+        frame.coalesce(1).write.parquet(f"{scratch_dir}/parts/{name}")
+        link([f"{scratch_dir}/parts/{name}"], feed)
+        wh = Warehouse(spark, f"{scratch_dir}/wh")
+        found = ingest.transaction_stream_ingest_job(spark, f"{scratch_dir}/src", wh, f"{scratch_dir}/ck", 1).collect()
+        spent = windows.branch_hourly_spend_stream_job(spark, f"{scratch_dir}/src", wh, f"{scratch_dir}/ck2", 1).collect()
+    assert [r.monto_total_transaccion for r in found] == [200]
+    assert [(r.transacciones, r.monto) for r in spent] == [(1, 200)]
