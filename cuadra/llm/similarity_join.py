@@ -18,7 +18,9 @@ comparing all texts:
 3. Candidates that share enough leading shingles for their sizes are checked
    exactly on their full sets. Large groups of alike
    texts are first joined through single representatives; only sets of one
-   list that are still in different components are then paired.
+   list that are still in different components are then compared. That is done
+   in blocks of a list, by small bit maps of the sets' leads, and only pairs
+   that may share enough of them leave a task.
 
 Equal sets are one set throughout, so copies never meet each other.
 """
@@ -50,6 +52,11 @@ COUNT_BLOCK = 1 << 22
 #: Ids of texts to read again that may be broadcast (8 bytes each).
 MAX_BROADCAST_IDS = 2_000_000
 
+#: Bits of a lead's map, and sets of one list compared in one go.
+LEAD_BITS, BLOCK_SETS = 512, 1_024
+#: Entries of lists that one task compares.
+TASK_ENTRIES = 50_000
+
 _SUMMARY = "doc_id long, n_shingles int, set_id long, repeated binary, counts binary"
 
 
@@ -248,6 +255,73 @@ def _full_sets(words: int):
     return run
 
 
+def _lead_maps(words: int, percent: int, order):
+    """For each wanted set a bit map of its leading shingles, and how many of them
+    fell on a bit already taken (``spare``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = order.value
+        for batch in small_batches(batches, 1):
+            names, maps, spare = [], [], []
+            for name, members in zip(batch.column(0).to_pylist(), shingle_sets(*text_buffer(batch.column(1)), words)):
+                if not len(members) or _set_id(members) != name:
+                    continue
+                lead, _ = rank.lead(members, len(members) - -(-len(members) * percent // 100) + 1)
+                taken = np.zeros(LEAD_BITS, bool)
+                taken[(mix(lead) % np.uint64(LEAD_BITS)).astype(np.int64)] = True
+                names.append(name)
+                maps.append(np.packbits(taken).tobytes())
+                spare.append(len(lead) - int(taken.sum()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.int64()), pa.array(maps, pa.binary()), pa.array(spare, pa.int32())], ["set_id", "lead", "spare"]
+            )
+
+    return run
+
+
+def least_shared_lead(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """How many leading shingles linked sets of sizes n and m share at least."""
+    overlap = -(-(n + m) * percent // (100 + percent))
+    return overlap + 1 + (-np.maximum(n, m) * percent // 100)
+
+
+def _open_pairs(percent: int):
+    """Pairs of sets in one list that are in different components, fit in size and may
+    share enough leading shingles: bits set in both maps count one shared shingle,
+    and no more than the smaller ``spare`` can hide behind them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        key, i, j, own, name, n, component, spare = (
+            table.column(c).to_numpy().astype(np.int64) for c in ("key", "i", "j", "own", "set_id", "n", "component", "spare")
+        )
+        maps = np.frombuffer(b"".join(table.column("lead").to_pylist()), np.uint64).reshape(len(key), -1)
+        by = np.lexsort((own, j, i, key))
+        group = np.stack([key[by], i[by], j[by]])
+        starts = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]))
+        a, b = [], []
+        for start, end in zip(starts, np.append(starts[1:], len(by))):
+            rows = by[start:end]
+            same_block = i[rows[0]] == j[rows[0]]
+            left = rows if same_block else rows[own[rows] == i[rows]]
+            right = rows if same_block else rows[own[rows] == j[rows]]
+            for at in range(0, len(left), 64):
+                x, y = left[at : at + 64, None], right[None, :]
+                low, high = np.minimum(n[x], n[y]), np.maximum(n[x], n[y])
+                may = (component[x] != component[y]) & (low * 100 >= high * percent)
+                if same_block:
+                    may &= name[x] < name[y]
+                p, q = np.nonzero(may)
+                p, q = left[at + p], right[q]
+                shared = np.bitwise_count(maps[p] & maps[q]).sum(axis=1, dtype=np.int64) + np.minimum(spare[p], spare[q])
+                enough = shared >= least_shared_lead(n[p], n[q], percent)
+                a.append(name[p[enough]])
+                b.append(name[q[enough]])
+        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return run
+
+
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -325,20 +399,27 @@ def similar_groups(
     lists = scratch.save(lists.join(kept.select("key", "keys"), "key"), "distinct-lists")
     scratch.discard("lists")
 
-    def check(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs (a, b) that link, judged on their full sets."""
-        pairs = scratch.save(pairs.select("a", "b"), f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    def read_sets(names: DataFrame, read, schema: str, name: str) -> DataFrame:
+        """What ``read`` makes of the texts of the named sets, once per set."""
+        wanted = names.distinct().join(sets, "set_id")
         wanted = scratch.save(wanted.select("set_id", F.col("first_id").alias("doc_id")), f"{name}-wanted")
         if wanted.count() <= MAX_BROADCAST_IDS:
             wanted = F.broadcast(wanted)
-        found = texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(_full_sets(words), "set_id long, members binary")
+        found = texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(read, schema)
         members = scratch.save(found.dropDuplicates(["set_id"]), f"{name}-members")
+        scratch.discard(f"{name}-wanted")
+        return members
+
+    def check(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) that link, judged on their full sets."""
+        pairs = scratch.save(pairs.select("a", "b"), f"{name}-pairs")
+        names = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+        members = read_sets(names, _full_sets(words), "set_id long, members binary", name)
         left = members.select(F.col("set_id").alias("a"), F.col("members").alias("x"))
         right = members.select(F.col("set_id").alias("b"), F.col("members").alias("y"))
         joined = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
         links = scratch.save(joined.mapInArrow(_linked(percent), "a long, b long"), name)
-        scratch.discard(f"{name}-pairs", f"{name}-wanted", f"{name}-members")
+        scratch.discard(f"{name}-pairs", f"{name}-members")
         return links
 
     # Linked sets of sizes m and n share this many leading shingles at least.
@@ -357,14 +438,19 @@ def similar_groups(
     links = check(stars, "star-links")
     joined = connected_components(links, scratch, "stars")
 
-    # Then every pair of a list that is not in one component yet.
+    # Then the sets of a list that are not in one component yet.
     known = lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-    known = known.select("key", "keys", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
-    open_keys = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    known = scratch.save(known.join(open_keys.select("key"), "key"), "open-lists")
-    other = known.select("key", F.col("set_id").alias("b"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    pairs = known.withColumnRenamed("set_id", "a").join(other, "key").where(fits & F.expr("a < b and component <> other_component"))
-    pairs = pairs.groupBy("a", "b", "n", "other_n").agg(F.sum("keys").alias("shared")).where(F.col("shared") >= least_shared)
+    known = known.select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    open_keys = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    known = scratch.save(known.join(open_keys.where("low <> high").select("key", "members"), "key"), "open-lists")
+    leads = read_sets(known.select("set_id"), _lead_maps(words, percent, order), "set_id long, lead binary, spare int", "leads")
+    # Every two blocks of a list meet in one task; most lists are one block.
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    known = known.withColumn("own", F.pmod(F.hash("set_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    known = known.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), known.count() // TASK_ENTRIES)
+    dealt = known.join(leads, "set_id").withColumn("task", F.pmod(F.hash("key", "i", "j"), F.lit(tasks)))
+    pairs = dealt.groupBy("task").applyInArrow(_open_pairs(percent), "a long, b long").distinct()
     more = check(pairs, "other-links")
     components = connected_components(links.union(more), scratch, "all")
 

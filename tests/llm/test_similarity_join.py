@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from cuadra.llm import similarity_join
 from cuadra.llm.similarity_join import light_boundary, similar_groups
 
 
@@ -48,6 +49,20 @@ def test_groups_equal_all_pairs(spark):
     assert found == all_pairs(rows)
 
 
+def test_long_lists_of_texts_that_do_not_link(spark, monkeypatch):
+    """Invented texts from one template with their own endings, some of them alike, in blocks of few sets."""
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 7)
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(60)]
+    rows = []
+    for i in range(60):
+        text = template + [f"w{rng.randrange(10_000)}" for _ in range(rng.choice([12, 15, 18]))]
+        rows += [" ".join(text), " ".join(text[:-1] + ["other"])] if i % 3 == 0 else [" ".join(text)]
+    rows = list(enumerate(rows))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(table).collect()} == all_pairs(rows)
+
+
 def test_texts_that_share_an_id(spark):
     rng = random.Random(3)
     rows = []
