@@ -53,7 +53,7 @@ COUNT_BLOCK = 1 << 22
 MAX_BROADCAST_IDS = 2_000_000
 
 #: Bits of a lead's map, and sets of one list compared in one go.
-LEAD_BITS, BLOCK_SETS = 512, 1_024
+LEAD_BITS, BLOCK_SETS = 256, 1_024
 #: Entries of lists that one task compares.
 TASK_ENTRIES = 50_000
 
@@ -446,10 +446,14 @@ def similar_groups(
     leads = read_sets(known.select("set_id"), _lead_maps(words, percent, order), "set_id long, lead binary, spare int", "leads")
     # Every two blocks of a list meet in one task; most lists are one block.
     blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
-    known = known.withColumn("own", F.pmod(F.hash("set_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    known = known.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), known.count() // TASK_ENTRIES)
-    dealt = known.join(leads, "set_id").withColumn("task", F.pmod(F.hash("key", "i", "j"), F.lit(tasks)))
+    own = F.pmod(F.hash("set_id"), blocks).alias("own")
+    # Entries are narrow until they meet the other block.
+    dealt = known.select("key", "set_id", "n", "component", own, blocks.alias("blocks")).join(leads, "set_id")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "n", "component", "lead", "spare"
+    ).withColumn("task", F.pmod(F.hash("key", "i", "j"), F.lit(tasks)))
     pairs = dealt.groupBy("task").applyInArrow(_open_pairs(percent), "a long, b long").distinct()
     more = check(pairs, "other-links")
     components = connected_components(links.union(more), scratch, "all")

@@ -38,7 +38,7 @@ from cuadra.llm.storage import Scratch
 from cuadra.llm.tokens import byte_values
 
 #: Words that each worker process remembers, and characters in them.
-MAX_WORDS, MAX_CHARS = 900_000, 50_000_000
+MAX_WORDS, MAX_CHARS = 600_000, 50_000_000
 #: Texts cut into words at a time, and new words encoded in one row.
 TEXTS, ROW_WORDS = 256, 500
 #: Distinct pairs in a segment, segments looked up in one pass, and pairs summed in one task.
@@ -317,10 +317,12 @@ def _describe(a_file: str, b_file: str, table: Broadcast):
 
     def apply(texts: pa.Array) -> pa.Array:
         lookup = _lookup_for(run, a_file, b_file, table)
-        rows = [row for at in range(0, len(texts), TEXTS) for row in lookup.describe(texts.slice(at, TEXTS).to_pylist())]
-        columns = zip(*rows) if rows else [[]] * len(_FIELDS)
         types = [pa.int64()] * (len(_FIELDS) - 1) + [pa.string()]
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _FIELDS)
+        parts = [pa.StructArray.from_arrays([pa.array([], t) for t in types], _FIELDS)]
+        for at in range(0, len(texts), TEXTS):
+            columns = zip(*lookup.describe(texts.slice(at, TEXTS).to_pylist()))
+            parts.append(pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _FIELDS))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, _TYPE)
 
