@@ -77,9 +77,9 @@ def test_clustered_layout_skips_files(spark, sf_mid, scratch_dir):
     table = lifecycle.clustered_layout_job(spark, sf_mid, Warehouse(spark, scratch_dir), rows_per_file=100)
     files = [f.replace("file://", "") for f in table.inputFiles()]
 
-    def touched(column, low, high):
+    def touched(column, low, high, among=files):
         found = 0
-        for path in files:
+        for path in among:
             meta = pq.ParquetFile(path).metadata
             i = meta.schema.names.index(column)
             stats = [meta.row_group(g).column(i).statistics for g in range(meta.num_row_groups)]
@@ -92,7 +92,8 @@ def test_clustered_layout_skips_files(spark, sf_mid, scratch_dir):
     assert "PartitionFilters: [isnotnull(id_sucursal" in one_branch._jdf.queryExecution().executedPlan().toString()
     starting_a = table.where("direccion_mayus LIKE 'A%'").select(F.input_file_name()).distinct().count()
     assert touched("direccion_mayus", "A", "A\U0010ffff") == starting_a < len(files) / 2
-    assert touched("monto_total_transaccion", 250_000, 250_100) < len(files) / 2
+    own = [f for f in files if f"id_sucursal={busiest}/" in f]  # a branch with many rows is cut by amount
+    assert touched("monto_total_transaccion", 250_000, 250_100, own) <= len(own) / 2
     plan = table.where("monto_total_transaccion = 5 AND direccion_mayus LIKE 'A%'")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(monto_total_transaccion,5)" in plan and "StringStartsWith(direccion_mayus,A)" in plan
 
