@@ -38,7 +38,7 @@ from cuadra.llm.storage import Scratch
 from cuadra.llm.tokens import byte_values
 
 #: Words that each worker process remembers, and characters in them.
-MAX_WORDS, MAX_CHARS = 600_000, 50_000_000
+MAX_WORDS, MAX_CHARS = 350_000, 20_000_000
 #: Texts cut into words at a time, and new words encoded in one row.
 TEXTS, ROW_WORDS = 256, 500
 #: Distinct pairs in a segment, segments looked up in one pass, and pairs summed in one task.
