@@ -94,8 +94,8 @@ def test_clustered_layout_skips_files(spark, sf_mid, scratch_dir):
     assert touched("direccion_mayus", "A", "A\U0010ffff") == starting_a < len(files) / 2
     own = [f for f in files if f"id_sucursal={busiest}/" in f]  # a branch with many rows is cut by amount
     assert touched("monto_total_transaccion", 250_000, 250_100, own) <= len(own) / 2
-    plan = table.where("monto_total_transaccion = 5 AND direccion_mayus LIKE 'A%'")._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(monto_total_transaccion,5)" in plan and "StringStartsWith(direccion_mayus,A)" in plan
+    for condition, pushed in {"monto_total_transaccion = 5": "EqualTo(monto_total_transaccion,5)", "direccion_mayus LIKE 'A%'": "StringStartsWith(direccion_mayus,A)"}.items():
+        assert pushed in table.where(condition)._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
