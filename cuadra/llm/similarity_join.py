@@ -15,8 +15,9 @@ comparing all texts:
    light sets that are large enough to link with a heavy one. The boundary
    between light and heavy is the size at which enumerating subsets begins to
    cost more than scanning lists of the mean length found in these texts.
-3. Candidates that share enough leading shingles for their sizes are checked
-   exactly on their full sets. Large groups of alike
+3. Candidates that share enough leading shingles for their sizes are compared by
+   small parity maps of their sets, which bound their difference from below, and
+   those that may still link are checked exactly on their full sets. Large groups of alike
    texts are first joined through single representatives; only sets of one
    list that are still in different components are then compared. That is done
    in blocks of a list, by small bit maps of the sets' leads, and only pairs
@@ -57,7 +58,7 @@ LEAD_BITS, BLOCK_SETS = 512, 1_024
 #: Entries of lists that one task compares.
 TASK_ENTRIES = 50_000
 
-_SUMMARY = "doc_id long, n_shingles int, set_id long, repeated binary, counts binary"
+_SUMMARY = "doc_id long, n_shingles int, set_id long, parity binary, repeated binary, counts binary"
 
 
 def _set_id(members: np.ndarray) -> int:
@@ -65,9 +66,28 @@ def _set_id(members: np.ndarray) -> int:
     return int(mix(np.sum(mix(members), keepdims=True, dtype=np.uint64) + np.uint64(len(members))).view(np.int64)[0])
 
 
+def parity_map(members: np.ndarray) -> bytes:
+    """For each of about as many places as a set has members, whether an odd number
+    of members falls there. Places where the maps of two sets differ are at most as
+    many as the members that only one of them has."""
+    places = 1 << max(6, int(len(members)).bit_length())
+    odd = np.bincount((mix(members) & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """The least number of members that only one of two sets has, by their parity
+    maps; the longer map is folded to the length of the other."""
+    while len(x) != len(y):
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
 def _summarise(words: int):
-    """Size and name of each text's set, and the shingles that several sets of
-    one block of this task share, with their counts."""
+    """Size, name and parity map of each text's set, and the shingles that several
+    sets of one block of this task share, with their counts."""
 
     def repeats(block: list[np.ndarray]) -> pa.RecordBatch:
         values = np.sort(np.concatenate(block)) if block else np.zeros(0, np.uint64)
@@ -75,10 +95,10 @@ def _summarise(words: int):
         counts = np.diff(np.append(at, len(values)))
         many = counts > 1
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()),
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
              pa.array([values[at[many]].tobytes()], pa.binary()),
              pa.array([counts[many].astype(np.int64).tobytes()], pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "repeated", "counts"],
+            ["doc_id", "n_shingles", "set_id", "parity", "repeated", "counts"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +110,9 @@ def _summarise(words: int):
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array(names, pa.int64()),
+                 pa.array([parity_map(s) if len(s) else None for s in sets], pa.binary()),
                  pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "repeated", "counts"],
+                ["doc_id", "n_shingles", "set_id", "parity", "repeated", "counts"],
             )
             for name, members in zip(names, sets):
                 if name is not None and name not in block:
@@ -322,6 +343,22 @@ def _open_pairs(percent: int):
     return run
 
 
+def _may_link(percent: int):
+    """Pairs whose parity maps leave room for a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy().astype(np.int64) + batch.column(3).to_numpy()
+            most = sizes - 2 * -(-sizes * percent // (100 + percent))
+            keep = [
+                least_difference(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) <= d
+                for x, y, d in zip(batch.column(4), batch.column(5), most.tolist())
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -358,7 +395,9 @@ def similar_groups(
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     summary = scratch.save(texts.mapInArrow(_summarise(words), _SUMMARY), "summary")
     documents_sets = summary.where("n_shingles is not null").select("doc_id", "n_shingles", "set_id")
-    sets = documents_sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
+    sets = summary.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.first("parity").alias("parity")
+    )
     sets = scratch.save(sets, "sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
 
@@ -411,8 +450,12 @@ def similar_groups(
         return members
 
     def check(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs (a, b) that link, judged on their full sets."""
-        pairs = scratch.save(pairs.select("a", "b"), f"{name}-pairs")
+        """The pairs (a, b) that link: those that may by their parity maps, judged
+        on their full sets."""
+        left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("x"))
+        right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("y"))
+        mapped = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "x", "y")
+        pairs = scratch.save(mapped.mapInArrow(_may_link(percent), "a long, b long"), f"{name}-pairs")
         names = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
         members = read_sets(names, _full_sets(words), "set_id long, members binary", name)
         left = members.select(F.col("set_id").alias("a"), F.col("members").alias("x"))

@@ -3,8 +3,10 @@
 import itertools
 import random
 
+import numpy as np
+
 from cuadra.llm import similarity_join
-from cuadra.llm.similarity_join import light_boundary, similar_groups
+from cuadra.llm.similarity_join import least_difference, light_boundary, parity_map, similar_groups
 
 
 def shingles(text):
@@ -82,3 +84,16 @@ def test_empty_table(spark):
 
 def test_boundary_grows_with_list_length():
     assert light_boundary(0, 80) < light_boundary(50, 80) < light_boundary(500, 80)
+
+
+def test_parity_maps_never_exceed_the_true_difference():
+    rng = np.random.default_rng(4)
+    for size in (1, 5, 63, 64, 100, 900, 5000):
+        for other in (size, size + 1, size * 5 // 4):
+            for shared in (0, size // 2, size):
+                both = rng.integers(0, 1 << 63, size + other - shared, dtype=np.uint64)
+                x, y = both[:size], both[size - shared :]
+                bound = least_difference(*(np.frombuffer(parity_map(s), np.uint8) for s in (x, y)))
+                assert bound <= len(x) + len(y) - 2 * shared
+    far = [np.frombuffer(parity_map(rng.integers(0, 1 << 63, 1000, dtype=np.uint64)), np.uint8) for _ in range(2)]
+    assert least_difference(*far) > 2000 / 9
