@@ -13,6 +13,7 @@ so they count only on parts that don't hold the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -58,6 +59,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # tag, element number
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.parent, self.tag, self.mark = [-1], [""], [0]  # by element number; 0 is the page
         self.closed = [True]  # by an end tag of its own
         self.runs: list[tuple[list[tuple[str, int, bool]], int, int]] = []  # words, tags, element
@@ -111,7 +113,12 @@ class _Page(HTMLParser):
         at = next((i for i, (tag, _) in enumerate(self.open) if tag == "head"), None)
         if at is not None:
             self.end_line()
-            del self.open[at:]
+            self._leave(at)
+
+    def _leave(self, at: int) -> None:
+        """Close the open elements from the given one inwards."""
+        self.count.subtract(tag for tag, _ in self.open[at:])
+        del self.open[at:]
 
     def _split_marked(self) -> None:
         """Number the rest of the marked elements around an article anew, as
@@ -171,6 +178,7 @@ class _Page(HTMLParser):
         if tag in _ARTICLE_TAGS:
             self._split_marked()
         self.open.append((tag, self._add(tag, self.open[-1][1] if self.open else 0, self._marked(tag, attrs))))
+        self.count[tag] += 1
 
     def _close_unclosed(self, tag: str) -> None:
         """A paragraph or list item ends where the next one begins."""
@@ -178,7 +186,7 @@ class _Page(HTMLParser):
             if self.open[i][0] == tag:
                 self.end_line()
                 self.closed[self.open[i][1]] = True
-                del self.open[i:]
+                self._leave(i)
                 return
             if self.open[i][0] not in INLINE_TAGS and self.open[i][0] != "p":
                 return
@@ -187,10 +195,12 @@ class _Page(HTMLParser):
         if tag not in INLINE_TAGS:
             self.end_line()
         self.tags += 1
+        if not self.count[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.closed[self.open[i][1]] = True
-                del self.open[i:]
+                self._leave(i)
                 return
 
     def handle_data(self, data):
@@ -198,13 +208,32 @@ class _Page(HTMLParser):
             return
         if self.open and self.open[-1][0] == "head" and data.strip():
             self._end_head()
-        self.words.append((data, self.open[-1][1] if self.open else 0, any(tag == "a" for tag, _ in self.open)))
+        self.words.append((data, self.open[-1][1] if self.open else 0, self.count["a"] > 0))
 
     def above(self, element: int) -> Iterator[int]:
         """The elements around this one, from the inside out."""
         while (element := self.parent[element]) >= 0:
             yield element
 
+    def add_up(self, *values: list) -> None:
+        """Add what each element holds itself to all elements around it; an
+        element's number is greater than those of the elements around it."""
+        for own in values:
+            for n in range(len(own) - 1, 0, -1):
+                own[self.parent[n]] += own[n]
+
+    def spans(self) -> tuple[list[int], list[int]]:
+        """Places at which elements begin and end, so that one is around another
+        if its span is."""
+        sizes = [1] * len(self.parent)
+        self.add_up(sizes)
+        begin, free = [0] * len(sizes), [1] * len(sizes)
+        for n in range(1, len(sizes)):
+            begin[n] = free[self.parent[n]]
+            free[self.parent[n]] += sizes[n]
+            free[n] = begin[n] + 1
+        return begin, [b + size for b, size in zip(begin, sizes)]
+
 
 def _is_content(lines: list[tuple[str, int, int, float]]) -> np.ndarray:
     """Which lines have a high smoothed text-to-tag ratio."""
@@ -213,6 +242,28 @@ def _is_content(lines: list[tuple[str, int, int, float]]) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def _count_once(parent: list[int], elements: list[int], counts: list[int]) -> None:
+    """Change ``counts`` so that, added up, every element around any of the given
+    ones gains one."""
+    if not elements:
+        return
+    top, seen = elements[0], {elements[0]}
+    counts[top] += 1
+    for n in elements[1:]:
+        if n in seen:
+            continue
+        counts[n] += 1
+        low = n
+        while low != top and low not in seen:
+            if low > top:
+                seen.add(low)
+                low = parent[low]
+            else:
+                top = parent[top]
+                seen.add(top)
+        counts[low] -= 1
+
+
 def _left_out(page: _Page) -> list[bool]:
     """Which elements, by number, are no article text."""
     out = [False] * len(page.parent)
@@ -222,7 +273,7 @@ def _left_out(page: _Page) -> list[bool]:
     if not named:
         return out
 
-    # Characters, and those of content lines, in each element.
+    # Characters, those of content lines, and content lines in each element.
     lines = page.lines(out)
     content = iter(_is_content(lines).tolist() if lines else ())
     size, held, pieces = [0] * len(out), [0] * len(out), [0] * len(out)
@@ -231,37 +282,48 @@ def _left_out(page: _Page) -> list[bool]:
         words = [w for w in words if not out[w[1]]]
         if not "".join([w[0] for w in words]).strip():
             continue
-        chosen, seen = next(content), set()
+        chosen = next(content)
         if chosen and sum(len(w[0]) for w in words) >= PASSAGE:
             passages.append((i, block))
+        within = []
         for text, element, _ in words:
-            length = len(text.strip())
-            for n in (element, *page.above(element)) if length else ():
-                size[n] += length
-                held[n] += length * chosen
-                start[n] = min(start[n], i)
-                if chosen and n not in seen:
-                    seen.add(n)
-                    pieces[n] += 1
+            if length := len(text.strip()):
+                size[element] += length
+                held[element] += length * chosen
+                start[element] = min(start[element], i)
+                within.append(element)
+        if chosen:
+            _count_once(page.parent, within, pieces)
+    page.add_up(size, held, pieces)
+    for n in range(len(out) - 1, 0, -1):
+        start[page.parent[n]] = min(start[page.parent[n]], start[n])
+
+    begin, end = page.spans()
+    in_article, marked = [False] * len(out), [0] * len(out)  # marked: the innermost marked element, itself included
+    for n in range(1, len(out)):
+        in_article[n] = in_article[page.parent[n]] or page.tag[page.parent[n]] == "article"
+        marked[n] = n if page.mark[n] else marked[page.parent[n]]
     articles = [n for n in range(1, len(out)) if page.tag[n] in _ARTICLE_TAGS and not out[n]]
-    around = {n: set(page.above(n)) for n in {*articles, *named}}
+    first_passage: dict[int, int] = {}
+    for i, block in passages:
+        first_passage.setdefault(marked[block], i)
+
+    def around(n: int, m: int) -> bool:
+        return begin[n] < begin[m] < end[n]
 
     def holds_article(n: int) -> bool:
-        within = any(page.tag[m] == "article" for m in around[n])
-        if page.tag[n] == "article" and not within:
+        if page.tag[n] == "article" and not in_article[n]:
             return True
-        inside = [a for a in articles if n in around[a]]
+        inside = [a for a in articles if around(n, a)]
         if any(page.tag[a] == "main" for a in inside):
             return True
-        others = [size[a] for a in articles if a != n and a not in inside and a not in around[n]]
+        others = max((size[a] for a in articles if a != n and not around(n, a) and not around(a, n)), default=0)
         # Teasers and comments are articles too, but shorter than the page's own.
-        if inside and not within and 2 * max(size[a] for a in inside) >= max(others, default=0):
+        if inside and not in_article[n] and 2 * max(size[a] for a in inside) >= others:
             return True
-        if page.mark[n] == _REPLIES and any(
-            i < start[n] and all(m in around[n] or not page.mark[m] for m in (block, *page.above(block))) for i, block in passages
-        ):
+        if page.mark[n] == _REPLIES and any(i < start[n] and (not m or around(m, n)) for m, i in first_passage.items()):
             return False  # they follow the text that they reply to
-        if any(others):
+        if others:
             return held[n] > 0.9 * held[0] and pieces[n] > 2
         return held[n] > 0.5 * held[0]
 
@@ -281,13 +343,12 @@ def _article_lines(page: _Page, found: list[tuple[str, int, int, float]]) -> lis
     links, lines = [0.0] * len(page.parent), [0] * len(page.parent)
     linked, size = [0.0] * len(page.parent), [0] * len(page.parent)  # in characters
     for (text, _, element, share), chosen in zip(found, _is_content(found).tolist()):
-        while element >= 0:
-            held[element] += len(text) * chosen
-            links[element] += share
-            lines[element] += 1
-            linked[element] += len(text) * share
-            size[element] += len(text)
-            element = page.parent[element]
+        held[element] += len(text) * chosen
+        links[element] += share
+        lines[element] += 1
+        linked[element] += len(text) * share
+        size[element] += len(text)
+    page.add_up(held, links, lines, linked, size)
     root = max(n for n, length in enumerate(held) if length >= 0.9 * held[0])
     within, mostly_links = {root}, set()
     while root and page.tag[root] not in _ARTICLE_TAGS:
@@ -296,16 +357,20 @@ def _article_lines(page: _Page, found: list[tuple[str, int, int, float]]) -> lis
             mostly_links.add(above)
         root = above
         within.add(root)
-    kept = []
-    for text, _, element, share in found:
-        heading = page.tag[element] in ("h1", "h2")
-        menu = share > 0.5
-        while element >= 0 and element not in within:
-            menu = menu or linked[element] > 0.5 * size[element]
-            element = page.parent[element]
-        if element >= 0 and (heading or not menu or element not in mostly_links):
-            kept.append(text)
-    return kept
+    # For each element the one of these around it, and whether it is in a menu there.
+    holder, menu = [-1] * len(held), [False] * len(held)
+    for n in range(len(held)):
+        if n in within:
+            holder[n] = n
+        elif n:
+            holder[n] = holder[page.parent[n]]
+            menu[n] = menu[page.parent[n]] or linked[n] > 0.5 * size[n]
+    return [
+        text
+        for text, _, n, share in found
+        if holder[n] >= 0
+        and (page.tag[n] in ("h1", "h2") or not (menu[n] or share > 0.5) or holder[n] not in mostly_links)
+    ]
 
 
 def main_text(html: str) -> str:

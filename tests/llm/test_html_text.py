@@ -1,5 +1,7 @@
 """Main-text extraction from invented pages."""
 
+import time
+
 import pytest
 
 from cuadra.llm.html_text import extract_pages, main_text
@@ -69,3 +71,12 @@ def test_pages_table(spark):
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert [(r.page_id, r.n_chars) for r in found] == [(1, 0), (1, 1), (2, 100_001)]
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_deep_nesting_is_read_in_linear_time():
+    started = time.monotonic()
+    # Invented pages that never close an element. Parts marked as comments stay
+    # while they hold more than half of the text, so the inner half goes.
+    for part, kept in (("<div>x ", 40_000), ("<a>x ", 40_000), ("<div class='comments'>x ", 20_000)):
+        assert main_text("<article>" + part * 40_000).count("x") == kept
+    assert time.monotonic() - started < 60
