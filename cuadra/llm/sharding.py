@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.llm.storage import Scratch
+from cuadra.sources.warehouse import Warehouse
 
 VIRTUAL_SLOTS = 4096
 #: Each virtual slot is numbered in so many parts, so that a slot that holds a
@@ -49,14 +50,15 @@ def balanced_owners(sizes: list[int], owners: list[int], shards: int, tolerance:
     return owner.tolist()
 
 
-def slot_map(spark: SparkSession, versions: list[list[int]], sizes: list[int]) -> DataFrame:
-    """``version, virtual_slot, bytes, shard`` of every version of the map."""
+def slot_map(spark: SparkSession, versions: list[list[int]], sizes: list[int], first: int = 0) -> DataFrame:
+    """``version, virtual_slot, bytes, shard`` of every version of the map, the
+    versions numbered from ``first``."""
 
     def numbers(values: list[int]) -> F.Column:
         return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
     rows = spark.range(len(versions)).select(
-        F.col("id").cast("int").alias("version"),
+        (F.col("id") + first).cast("int").alias("version"),
         F.element_at(F.array(*map(numbers, versions)), F.col("id").cast("int") + 1).alias("owners"),
         numbers(sizes).alias("sizes"),
     )
@@ -64,12 +66,26 @@ def slot_map(spark: SparkSession, versions: list[list[int]], sizes: list[int]) -
     return pairs.select("version", "virtual_slot", F.col("x.sizes").alias("bytes"), F.col("x.owners").cast("int").alias("shard"))
 
 
+def latest_owners(stored: DataFrame | None, virtual_slots: int) -> tuple[int, list[int]]:
+    """The number of the latest version of a stored slot map and its slots' shards;
+    -1 and no shards if there is none."""
+    newest = stored.agg(F.max("version")).first()[0] if stored is not None else None
+    if newest is None:
+        return -1, []
+    rows = stored.where(F.col("version") == newest).orderBy("virtual_slot").collect()
+    if [r.virtual_slot for r in rows] != list(range(virtual_slots)):
+        raise ValueError(f"the stored map does not have {virtual_slots} virtual slots")
+    return newest, [r.shard for r in rows]
+
+
 def shard_by_slots(
     documents: DataFrame,
     shards: int = 16,
     id_column: str = "doc_id",
     text_column: str = "text",
     virtual_slots: int = VIRTUAL_SLOTS,
+    maps: Warehouse | None = None,
+    map_name: str = "slot_map",
 ) -> tuple[DataFrame, DataFrame]:
     """Assign every row to a shard; returns the assignment and the slot map.
 
@@ -80,6 +96,10 @@ def shard_by_slots(
     share; then they are spread by id. Other columns are ignored. An empty table
     gives an empty assignment. Version 0 of the map deals slots out in turn,
     version 1 is balanced.
+
+    With ``maps`` the slot map is kept there under ``map_name``. A later call, with
+    other rows or another number of shards, edits the latest version and adds the
+    result as the next one, so only rows of the slots that it moves change shards.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "shards")
@@ -104,9 +124,18 @@ def shard_by_slots(
     for r in parts.groupBy("virtual_slot").agg(F.sum("bytes").alias("bytes")).collect():
         sizes[r.virtual_slot] = r.bytes
     dealt = [slot % shards for slot in range(virtual_slots)]
-    versions = scratch.save(slot_map(spark, [dealt, balanced_owners(sizes, dealt, shards)], sizes), "slot-map")
-
-    current = versions.where("version = 1").select("virtual_slot", "shard")
+    stored = maps.read_snapshot(map_name) if maps else None
+    newest, owners = latest_owners(stored, virtual_slots)
+    if owners:  # slots of shards that no longer exist are dealt out again
+        owners = [owner if owner < shards else new for owner, new in zip(owners, dealt)]
+        edited = slot_map(spark, [balanced_owners(sizes, owners, shards)], sizes, newest + 1)
+        versions = stored.unionByName(edited)
+    else:
+        versions = slot_map(spark, [dealt, balanced_owners(sizes, dealt, shards)], sizes)
+        newest = 0
+    versions = maps.write_snapshot(versions, map_name) if maps else scratch.save(versions, "slot-map")
+
+    current = versions.where(F.col("version") == newest + 1).select("virtual_slot", "shard")
     before = Window.partitionBy("shard").orderBy("virtual_slot", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.join(F.broadcast(current), "virtual_slot").select(
         "virtual_slot", "part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
