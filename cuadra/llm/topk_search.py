@@ -144,7 +144,8 @@ def top_neighbours(embeddings: DataFrame, k: int = 5, scale: int = 256, query_ev
     packed = "ids binary, vectors binary"
     ordered = vectors.repartitionByRange(groups, "vec_id").sortWithinPartitions("vec_id")
     blocks = ordered.mapInArrow(_chunks(scale, size, BLOCK_VECTORS), packed)
-    blocks = blocks.withColumn("part", F.monotonically_increasing_id() % groups)
+    # A group is one range of ids, so it holds about GROUP_VECTORS vectors at any size.
+    blocks = blocks.withColumn("part", F.spark_partition_id().cast("long") % groups)
     asked = vectors.where(F.col("vec_id") % query_every == 0).repartition(chunks)
     asked = asked.mapInArrow(_chunks(scale, size, CHUNK_QUERIES), packed).withColumn("chunk", F.monotonically_increasing_id())
     asked = Scratch(embeddings.sparkSession, "top-neighbours").save(asked, "queries")
