@@ -21,7 +21,6 @@ Equal documents are one document until the end.
 from __future__ import annotations
 
 import hashlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -193,9 +192,29 @@ def prefix_intervals(common: list[int], least: int) -> list[tuple[int, int, int]
 
 def _common(strings: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Common prefix lengths of the strings a and b."""
-    differ = strings[a] != strings[b]
-    first = np.where(differ.any(1), differ.argmax(1), strings.shape[1])
-    return np.minimum(first, np.minimum(lengths[a], lengths[b]))
+    common = np.minimum(lengths[a], lengths[b])
+    for low in range(0, len(a), CONTEXT_ROWS):
+        part = slice(low, low + CONTEXT_ROWS)
+        differ = strings[a[part]] != strings[b[part]]
+        common[part] = np.minimum(common[part], np.where(differ.any(1), differ.argmax(1), strings.shape[1]))
+    return common
+
+
+def _again(columns: list[np.ndarray], by: np.ndarray) -> np.ndarray:
+    """Which rows, taken in the order ``by``, are equal to an earlier one."""
+    rows = np.concatenate(columns, axis=1)
+    rows = np.concatenate([rows, np.zeros((len(rows), -rows.shape[1] % 8), np.uint8)], axis=1)
+    numbers, names = rows.view(np.uint64), rows.view(f"V{rows.shape[1]}").ravel()
+    hashed = np.empty(len(by), np.uint64)
+    for low in range(0, len(by), CONTEXT_ROWS):
+        part = numbers[by[low : low + CONTEXT_ROWS]]
+        hashed[low : low + CONTEXT_ROWS] = mix(part * _PLACES[0] + np.arange(part.shape[1], dtype=np.uint64)).sum(1, dtype=np.uint64)
+    grouped = np.argsort(hashed, kind="stable")
+    again = np.zeros(len(by), bool)
+    for low in range(1, len(by), CONTEXT_ROWS):
+        part = grouped[low : low + CONTEXT_ROWS]
+        again[part] = names[by[part]] == names[by[grouped[low - 1 : low - 1 + len(part)]]]
+    return again
 
 
 def _order(keys: np.ndarray, strings: np.ndarray) -> np.ndarray:
@@ -216,21 +235,20 @@ def _marks(table: pa.Table) -> pa.Table:
     ids, contents = ids[by[new]], contents[by[new]]
     left, right = _joined(table, "lefts", "u1").astype(np.int64), _joined(table, "rights", "u1").astype(np.int64)
     before, after = _joined(table, "before", "u1").reshape(-1, SIDE), _joined(table, "after", "u1").reshape(-1, LENGTH)
-    marked, lefts, rights = array("q"), array("q"), array("q")
+    # All repeats around an occurrence hold its gram, so together they are one span:
+    # the farthest reach to either side, or 0 where nothing repeats.
+    lefts, rights = np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
 
     def mark(rows, to_left, to_right):
         keep = to_left + to_right >= LENGTH
-        for kept, values in ((marked, rows), (lefts, to_left), (rights, to_right)):
-            kept.frombytes(values[keep].astype(np.int64).tobytes())
+        rows = rows[keep]
+        lefts[rows] = np.maximum(lefts[rows], to_left[keep])
+        rights[rows] = np.maximum(rights[rows], to_right[keep])
 
     # Occurrences with equal surroundings: all but the first are repeats.
     by = np.lexsort((place, doc))
-    rows = np.concatenate([key.astype(">u8").view(np.uint8).reshape(-1, 8), before, after, left[:, None].astype(np.uint8), right[:, None].astype(np.uint8)], axis=1)
-    names = np.ascontiguousarray(rows[by]).view(f"V{rows.shape[1]}").ravel()
-    hashed = mix(np.ascontiguousarray(np.pad(rows[by], ((0, 0), (0, -rows.shape[1] % 8)))).view(np.uint64) * _PLACES[0] + np.arange(-(-rows.shape[1] // 8), dtype=np.uint64)).sum(1, dtype=np.uint64)
-    grouped = np.argsort(hashed, kind="stable")
-    again = np.zeros(len(by), bool)
-    again[grouped[1:]] = names[grouped[1:]] == names[grouped[:-1]]
+    sides = [x[:, None].astype(np.uint8) for x in (left, right)]
+    again = _again([key.view(np.uint8).reshape(-1, 8), before, after, *sides], by)
     copies = by[again]
     mark(copies, left[copies], right[copies])
 
@@ -257,14 +275,13 @@ def _marks(table: pa.Table) -> pa.Table:
             for k, m, extension in prefix_intervals(lead.tolist(), LENGTH - depth):
                 group = inside[k : m + 1]
                 others = own[group[time[group] != time[group].min()]]
-                marked.frombytes(others.tobytes())
-                lefts.extend([extension] * len(others))
-                rights.extend([depth] * len(others))
-    rows = np.frombuffer(marked, np.int64)
+                lefts[others] = np.maximum(lefts[others], extension)
+                rights[others] = np.maximum(rights[others], depth)
+    rows = np.flatnonzero(rights)
     # Spans of one document that overlap become one; the others stay apart.
     docs, number = np.unique(doc[rows], return_inverse=True)
     shift = number.astype(np.int64) << 33
-    starts, ends = merged(place[rows] - np.frombuffer(lefts, np.int64) + shift, place[rows] + np.frombuffer(rights, np.int64) + shift)
+    starts, ends = merged(place[rows] - lefts[rows] + shift, place[rows] + rights[rows] + shift)
     number = starts >> 33
     return pa.table({"doc_id": ids[docs[number]], "content": contents[docs[number]], "start": starts - (number << 33), "end": ends - (number << 33)})
 

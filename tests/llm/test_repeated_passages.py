@@ -2,7 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cuadra.llm import repeated_passages
@@ -80,3 +83,24 @@ def test_empty_table(spark):
 def test_prefix_intervals():
     # banana's suffixes a, ana, anana, banana, na, nana
     assert sorted(prefix_intervals([1, 3, 0, 0, 2], 1)) == [(0, 2, 1), (1, 2, 3), (4, 5, 2)]
+
+
+def test_memory_of_a_gram_with_many_nested_repeats():
+    """One gram, made up, in texts that agree for ever longer stretches beside it."""
+    rng, n = np.random.default_rng(9), 4_000
+    texts = np.full((n, repeated_passages.SIDE + repeated_passages.LENGTH), 97, np.uint8)
+    before, after = texts[:, : repeated_passages.SIDE], texts[:, repeated_passages.SIDE :]
+    for side, least in ((before, 0), (after, repeated_passages.GRAM)):
+        ends = rng.integers(least, side.shape[1], n)
+        side[np.arange(n), ends] = rng.integers(98, 123, n)
+    columns = {
+        "grams": np.ones(n, np.uint64), "docs": np.arange(n), "contents": np.arange(n), "places": np.full(n, 500, np.int32),
+        "lefts": np.full(n, before.shape[1], np.uint8), "rights": np.full(n, after.shape[1], np.uint8), "before": before, "after": after,
+    }
+    table = pa.table({name: [column.tobytes()] for name, column in columns.items()})
+    tracemalloc.start()
+    marks = repeated_passages._marks(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert marks.num_rows > n / 2
+    assert peak < 2_000 * n
