@@ -20,8 +20,8 @@ comparing all texts:
    those that may still link are checked exactly on their full sets. Large groups of alike
    texts are first joined through single representatives; only sets of one
    list that are still in different components are then compared. That is done
-   in blocks of a list, by small bit maps of the sets' leads, and only pairs
-   that may share enough of them leave a task.
+   in blocks of a list, by small bit maps of the sets' leads and by their parity
+   maps, and only pairs that may link by both leave a task.
 
 Equal sets are one set throughout, so copies never meet each other.
 """
@@ -55,6 +55,8 @@ MAX_BROADCAST_IDS = 2_000_000
 
 #: Bits of a lead's map, and sets of one list compared in one go.
 LEAD_BITS, BLOCK_SETS = 512, 1_024
+#: Parity maps that go with the entries of lists are folded to so many bytes.
+LIST_PARITY_BYTES = 512
 #: Entries of lists that one task compares.
 TASK_ENTRIES = 50_000
 
@@ -75,14 +77,50 @@ def parity_map(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _folded(maps: np.ndarray, length: int) -> np.ndarray:
+    """Parity maps (along the last axis) folded to ``length`` bytes at most."""
+    while (half := maps.shape[-1] // 2) >= length:
+        maps = maps[..., :half] ^ maps[..., half:]
+    return maps
+
+
 def least_difference(x: np.ndarray, y: np.ndarray) -> int:
     """The least number of members that only one of two sets has, by their parity
     maps; the longer map is folded to the length of the other."""
-    while len(x) != len(y):
-        if len(x) < len(y):
-            x, y = y, x
-        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
-    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+    length = min(len(x), len(y))
+    return int(np.bitwise_count(_folded(x, length) ^ _folded(y, length)).sum(dtype=np.int64))
+
+
+def most_difference(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The most members that only one of two linked sets has, by their sizes' sum."""
+    return sizes - 2 * -(-sizes * percent // (100 + percent))
+
+
+class _ParityMaps:
+    """Parity maps of many sets, compared many at a time."""
+
+    def __init__(self, maps: list[bytes]):
+        self.lengths = np.array([len(m) for m in maps], np.int64)
+        self.maps = maps
+        self.tables: dict[int, np.ndarray] = {}
+
+    def _table(self, length: int) -> np.ndarray:
+        """All maps of at least ``length`` bytes, folded to it."""
+        if length not in self.tables:
+            table = np.zeros((len(self.maps), length), np.uint8)
+            for own in np.unique(self.lengths[self.lengths >= length]).tolist():
+                rows = np.flatnonzero(self.lengths == own)
+                table[rows] = _folded(np.frombuffer(b"".join(self.maps[r] for r in rows), np.uint8).reshape(-1, own), length)
+            self.tables[length] = table.view(np.uint64)
+        return self.tables[length]
+
+    def least_difference(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """``least_difference`` of the sets a and b, pair by pair."""
+        shorter, out = np.minimum(self.lengths[a], self.lengths[b]), np.zeros(len(a), np.int64)
+        for length in np.unique(shorter).tolist():
+            at, table = np.flatnonzero(shorter == length), self._table(length)
+            out[at] = np.bitwise_count(table[a[at]] ^ table[b[at]]).sum(axis=1, dtype=np.int64)
+        return out
 
 
 def _summarise(words: int):
@@ -277,13 +315,13 @@ def _full_sets(words: int):
 
 
 def _lead_maps(words: int, percent: int, order):
-    """For each wanted set a bit map of its leading shingles, and how many of them
-    fell on a bit already taken (``spare``)."""
+    """For each wanted set a bit map of its leading shingles, how many of them fell
+    on a bit already taken (``spare``), and its folded parity map."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = order.value
         for batch in small_batches(batches, 1):
-            names, maps, spare = [], [], []
+            names, maps, spare, parity = [], [], [], []
             for name, members in zip(batch.column(0).to_pylist(), shingle_sets(*text_buffer(batch.column(1)), words)):
                 if not len(members) or _set_id(members) != name:
                     continue
@@ -293,8 +331,10 @@ def _lead_maps(words: int, percent: int, order):
                 names.append(name)
                 maps.append(np.packbits(taken).tobytes())
                 spare.append(len(lead) - int(taken.sum()))
+                parity.append(_folded(np.frombuffer(parity_map(members), np.uint8), LIST_PARITY_BYTES).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), pa.array(maps, pa.binary()), pa.array(spare, pa.int32())], ["set_id", "lead", "spare"]
+                [pa.array(names, pa.int64()), pa.array(maps, pa.binary()), pa.array(spare, pa.int32()), pa.array(parity, pa.binary())],
+                ["set_id", "lead", "spare", "parity"],
             )
 
     return run
@@ -307,15 +347,18 @@ def least_shared_lead(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _open_pairs(percent: int):
-    """Pairs of sets in one list that are in different components, fit in size and may
-    share enough leading shingles: bits set in both maps count one shared shingle,
-    and no more than the smaller ``spare`` can hide behind them."""
+    """Pairs of sets in one list that are in different components, fit in size, may
+    share enough leading shingles and may differ in few enough others. Bits set in
+    both lead maps count one shared shingle, and no more than the smaller ``spare``
+    can hide behind them; parity maps bound the difference."""
 
     def run(table: pa.Table) -> pa.Table:
         key, i, j, own, name, n, component, spare = (
             table.column(c).to_numpy().astype(np.int64) for c in ("key", "i", "j", "own", "set_id", "n", "component", "spare")
         )
         maps = np.frombuffer(b"".join(table.column("lead").to_pylist()), np.uint64).reshape(len(key), -1)
+        _, first, number = np.unique(name, return_index=True, return_inverse=True)
+        parity = _ParityMaps(table.column("parity").take(pa.array(first)).to_pylist())
         by = np.lexsort((own, j, i, key))
         group = np.stack([key[by], i[by], j[by]])
         starts = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]))
@@ -335,8 +378,10 @@ def _open_pairs(percent: int):
                 p, q = left[at + p], right[q]
                 shared = np.bitwise_count(maps[p] & maps[q]).sum(axis=1, dtype=np.int64) + np.minimum(spare[p], spare[q])
                 enough = shared >= least_shared_lead(n[p], n[q], percent)
-                a.append(name[p[enough]])
-                b.append(name[q[enough]])
+                p, q = p[enough], q[enough]
+                near = parity.least_difference(number[p], number[q]) <= most_difference(n[p] + n[q], percent)
+                a.append(name[p[near]])
+                b.append(name[q[near]])
         a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -349,7 +394,7 @@ def _may_link(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column(2).to_numpy().astype(np.int64) + batch.column(3).to_numpy()
-            most = sizes - 2 * -(-sizes * percent // (100 + percent))
+            most = most_difference(sizes, percent)
             keep = [
                 least_difference(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) <= d
                 for x, y, d in zip(batch.column(4), batch.column(5), most.tolist())
@@ -486,7 +531,7 @@ def similar_groups(
     known = known.select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
     open_keys = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
     known = scratch.save(known.join(open_keys.where("low <> high").select("key", "members"), "key"), "open-lists")
-    leads = read_sets(known.select("set_id"), _lead_maps(words, percent, order), "set_id long, lead binary, spare int", "leads")
+    leads = read_sets(known.select("set_id"), _lead_maps(words, percent, order), "set_id long, lead binary, spare int, parity binary", "leads")
     # Every two blocks of a list meet in one task; most lists are one block.
     blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), known.count() // TASK_ENTRIES)
@@ -495,7 +540,7 @@ def similar_groups(
     dealt = known.select("key", "set_id", "n", "component", own, blocks.alias("blocks")).join(leads, "set_id")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "n", "component", "lead", "spare"
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "n", "component", "lead", "spare", "parity"
     ).withColumn("task", F.pmod(F.hash("key", "i", "j"), F.lit(tasks)))
     pairs = dealt.groupBy("task").applyInArrow(_open_pairs(percent), "a long, b long").distinct()
     more = check(pairs, "other-links")

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cuadra.llm import similarity_join
 from cuadra.llm.similarity_join import least_difference, light_boundary, parity_map, similar_groups
@@ -97,3 +98,18 @@ def test_parity_maps_never_exceed_the_true_difference():
                 assert bound <= len(x) + len(y) - 2 * shared
     far = [np.frombuffer(parity_map(rng.integers(0, 1 << 63, 1000, dtype=np.uint64)), np.uint8) for _ in range(2)]
     assert least_difference(*far) > 2000 / 9
+
+
+def test_only_pairs_that_may_link_leave_a_task():
+    """Sets with equal leads that differ in all the rest, and one near copy."""
+    rng = np.random.default_rng(6)
+    sets = [rng.integers(0, 1 << 63, size, dtype=np.uint64) for size in [300] * 30 + [250, 240]]
+    sets.append(np.concatenate([sets[0][:-1], sets[1][:1]]))
+    n = len(sets)
+    table = pa.table(
+        {
+            "key": [1] * n, "i": [0] * n, "j": [0] * n, "own": [0] * n, "set_id": range(n), "n": [len(s) for s in sets],
+            "component": range(n), "lead": [b"\xff" * 64] * n, "spare": [0] * n, "parity": [parity_map(s) for s in sets],
+        }
+    )
+    assert similarity_join._open_pairs(80)(table).to_pylist() == [{"a": 0, "b": n - 1}]
