@@ -17,6 +17,9 @@ from cuadra.llm.storage import Scratch
 from cuadra.llm.tokens import tokenizer_file
 from cuadra.llm.toxicity import score_toxicity, train_toxicity
 
+#: Words that packing remembers in a worker process, whose memory earlier stages share.
+PACKING_WORDS = 400_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the classifier chain does not reject."""
@@ -43,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents' places in sequences of 1,024 tokens."""
-    return pack_documents(docs, tokenizer_file())
+    return pack_documents(docs, tokenizer_file(), max_words=PACKING_WORDS)
 
 
 STAGES = [

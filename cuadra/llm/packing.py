@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadra.llm.storage import Scratch
-from cuadra.llm.tokens import encoder_for
+from cuadra.llm.tokens import MAX_WORDS, encoder_for
 
 CAPACITY = 1024
 #: The linear program stops within this share of its lower bound.
@@ -198,9 +198,9 @@ def place(layout: Layout, length: int, rank: int) -> list[tuple[int, int, int, i
 _ENCODED = "part int, doc_id long, n_tokens long, first_full long, sums binary, tail int, rank long, tail_ids binary"
 
 
-def _encode(tokenizer: str, end_id: int, capacity: int):
+def _encode(tokenizer: str, end_id: int, capacity: int, max_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, full = encoder_for(tokenizer, end_id), {}, 0
+        encoder, ranks, full = encoder_for(tokenizer, end_id, max_words), {}, 0
         for batch in batches:
             rows = []
             for doc, text, part in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -241,7 +241,9 @@ def _assign(layout, capacity: int):
     return run
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY, max_words: int = MAX_WORDS
+) -> DataFrame:
     """Pack ``documents(doc_id, text)`` into sequences of ``capacity`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (the document's ids before it),
@@ -249,12 +251,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every document
     ends with ``end_id``; a null text is empty, so it has that id alone. Rows that
     repeat an id are packed each; other columns are ignored; an empty table gives
-    no pieces.
+    no pieces. Worker processes remember the ids of up to ``max_words`` words each:
+    fewer take less memory and more time.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "packing")
     texts = documents.select("doc_id", "text", F.spark_partition_id().alias("part"))
-    encoded = scratch.save(texts.mapInArrow(_encode(tokenizer, end_id, capacity), _ENCODED), "encoded")
+    encoded = scratch.save(texts.mapInArrow(_encode(tokenizer, end_id, capacity, max_words), _ENCODED), "encoded")
     counts = scratch.save(encoded.groupBy("part", "tail").agg(F.count("*").alias("n")), "tails")
     histogram = {r.tail: r.n for r in counts.where("tail > 0").groupBy("tail").agg(F.sum("n").alias("n")).collect()}
     layout = spark.sparkContext.broadcast(plan_layout(histogram, capacity))

@@ -16,7 +16,9 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-#: Words remembered by each worker process (about 150 bytes each).
+from cuadra.llm.worker_memory import keep
+
+#: Words remembered by each worker process (about 170 bytes each).
 MAX_WORDS = 1_200_000
 
 
@@ -45,7 +47,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each with an end id."""
 
-    def __init__(self, path: str, end_id: int = 0):
+    def __init__(self, path: str, end_id: int = 0, max_words: int = MAX_WORDS):
+        self.max_words = max_words
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.uint32(end_id).tobytes()
         with open(path, encoding="utf-8") as f:
@@ -86,7 +89,7 @@ class TextEncoder:
         first, _, rest = (text or "").partition(" ")
         if not self.by_word or first[-1:].isspace() or (not first and rest):
             return self.whole(text or "") + self.end
-        if len(self.words) >= MAX_WORDS:
+        if len(self.words) >= self.max_words:
             self.words.clear()
         try:
             ids = b"".join(map(self.words.__getitem__, rest.split(" "))) if " " in (text or "") else b""
@@ -105,12 +108,8 @@ class _Words(dict):
         return ids
 
 
-_ENCODERS: dict[tuple[str, int], TextEncoder] = {}
-
-
-def encoder_for(path: str, end_id: int = 0) -> TextEncoder:
-    """This process's encoder for a tokenizer file; it keeps known words."""
-    if (path, end_id) not in _ENCODERS:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _ENCODERS[path, end_id] = TextEncoder(path, end_id)
-    return _ENCODERS[path, end_id]
+def encoder_for(path: str, end_id: int = 0, max_words: int = MAX_WORDS) -> TextEncoder:
+    """This process's encoder for a tokenizer file; it keeps up to ``max_words``
+    known words until a task of another kind runs."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return keep((path, end_id, max_words), lambda: TextEncoder(path, end_id, max_words))

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cuadra.llm.worker_memory import release
+
 _SEED = np.random.default_rng(20240229)
 _BYTE = _SEED.integers(1, 2**63, 256, dtype=np.uint64)
 for _upper in range(65, 91):  # A-Z count as a-z
@@ -51,7 +53,9 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text column holds about ``size`` bytes at most, as the
-    arrays derived from it take many times that."""
+    arrays derived from it take many times that. What tasks of other kinds kept in
+    this process is let go first."""
+    release()
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // size
