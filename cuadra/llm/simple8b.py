@@ -13,7 +13,6 @@ import numpy as np
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 30, 30, 60])
 _ESCAPE = 15
-_WIDTHS = np.array([1 << b for b in range(60)], np.uint64)
 
 
 def encode(ids: np.ndarray) -> np.ndarray:
@@ -25,7 +24,7 @@ def encode(ids: np.ndarray) -> np.ndarray:
     if int(ids.max()) >> 60:
         raise ValueError("ids must be below 2**60")
     # The bits of the widest of the next 1, 2, 3 ... ids, as far as they go.
-    widths = np.searchsorted(_WIDTHS, ids, side="right").astype(np.uint8)
+    widths = np.frexp(ids.astype(float))[1].astype(np.uint8)  # exact up to 53 bits; above 30 all are escaped
     choice = np.where(widths > 30, _ESCAPE, 13).astype(np.int8)
     widest, length = widths, 1
     for selector in range(12, -1, -1):  # a later one packs more ids
@@ -36,11 +35,11 @@ def encode(ids: np.ndarray) -> np.ndarray:
             widest = np.maximum(widest[:-shift], widest[shift:])
             length += shift
         choice[: len(widest)][widest <= BITS[selector]] = selector
-    step = (np.arange(n) + COUNTS[choice]).tolist()
+    counts = COUNTS.astype(np.uint8).take(choice).tobytes()
     starts, at = [], 0
     while at < n:
         starts.append(at)
-        at = step[at]
+        at += counts[at]
     starts = np.array(starts)
     selectors = choice[starts].astype(np.int64)
     words = selectors.astype(np.uint64) << np.uint64(60)

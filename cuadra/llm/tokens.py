@@ -1,9 +1,10 @@
 """Token ids of whole texts, from a tokenizer file.
 
 Byte-level BPE works on one word at a time, so the words of a text, cut at
-single spaces, are looked up in a bounded table of words already encoded.
-Anything irregular (runs of white space, special tokens, other kinds of
-tokenizer) is encoded as a whole text.
+single spaces, are looked up in a bounded table of words already encoded. New
+words are put together from parts (letters, digits, signs, line ends) that other
+words share, and so are texts with runs of white space. Special tokens and other
+kinds of tokenizer take the tokenizer's own way through the whole text.
 """
 
 from __future__ import annotations
@@ -11,15 +12,24 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Callable
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from cuadra.llm.byte_bpe import SPLIT_PATTERN
 from cuadra.llm.worker_memory import keep
 
-#: Words remembered by each worker process (about 170 bytes each).
-MAX_WORDS = 1_200_000
+#: Words and parts remembered by each worker process (about 170 bytes each), and
+#: how long they may be.
+MAX_WORDS, MAX_CHARS = 1_200_000, 40
+
+_SPLIT = regex.compile(SPLIT_PATTERN).findall
+#: Latin, Greek and Cyrillic texts with their punctuation. Which other characters are
+#: letters or digits depends on the Unicode version, so the tokenizer must say it.
+_COMMON = regex.compile(r"[\x00-\u052f\u2000-\u206f]*+").fullmatch
 
 
 def _byte_letters() -> dict[int, str]:
@@ -58,39 +68,51 @@ class TextEncoder:
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
             and spec["model"]["type"] == "BPE" and not spec.get("normalizer")
         )
-        if self.by_word:  # its own table of words replaces the model's
+        if self.by_word:  # its own tables of words and parts replace the model's
             merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
             self.model = BPE(vocab=spec["model"]["vocab"], merges=merges, cache_capacity=0)
-        self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.by_word &= not any(" " in t or not t for t in self.special)
-        self.marks: dict[str, bytes] = {}
-        self.words = _Words(self)
+        special = [t["content"] for t in spec.get("added_tokens", [])]
+        self.by_word &= not any(" " in t or not t or t.isalpha() for t in special)
+        self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)").search
+        self.words = _Known(self.word)
+        self.parts = _Known(self.part)
+
+    def _ids(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
-    def _ids(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+    def part(self, part: str) -> bytes:
+        """The ids of a part that the split pattern cuts out."""
+        return self._ids(part.encode().decode("latin-1").translate(_LETTERS))
 
-    def piece(self, word: str) -> bytes | None:
+    def word(self, word: str) -> bytes | None:
         """The ids of a word with the space before it; None if it can't stand alone."""
-        if word.isalpha():
-            return self._ids(_SPACE + (word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)))
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            if word[-1] not in self.marks:
-                self.marks[word[-1]] = self._ids(word[-1])
-            return self.words[word[:-1]] + self.marks[word[-1]]
-        if not word or word[0].isspace() or word[-1].isspace() or any(t in word for t in self.special):
+        if word.isascii() and word.isalpha():
+            return self._ids(_SPACE + word)
+        if not word or word[0].isspace() or word[-1].isspace() or self.special(word):
             return None
-        return b"".join(self._ids(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + word))
+        if word[-1] in ".," and word.isascii() and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.parts[word[-1]]
+        if not _COMMON(word):
+            return b"".join(self._ids(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + word))
+        first, *others = _SPLIT(" " + word)
+        if not others:
+            return self.part(first)
+        return self.words[first[1:]] + b"".join(map(self.parts.__getitem__, others))
 
     def whole(self, text: str) -> bytes:
+        """The ids of a text with any white space."""
+        if self.by_word and _COMMON(text) and not self.special(text):
+            return b"".join(map(self.parts.__getitem__, _SPLIT(text)))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the text and the end id; a null text is empty."""
+        if len(self.words) + len(self.parts) >= self.max_words:
+            self.words.clear()
+            self.parts.clear()
         first, _, rest = (text or "").partition(" ")
         if not self.by_word or first[-1:].isspace() or (not first and rest):
             return self.whole(text or "") + self.end
-        if len(self.words) >= self.max_words:
-            self.words.clear()
         try:
             ids = b"".join(map(self.words.__getitem__, rest.split(" "))) if " " in (text or "") else b""
         except TypeError:  # a word that can't stand alone
@@ -98,13 +120,18 @@ class TextEncoder:
         return self.whole(first) + ids + self.end
 
 
-class _Words(dict):
-    def __init__(self, encoder: TextEncoder):
+class _Known(dict):
+    """Ids by word or part; long ones and words across lines, which hardly ever
+    come again, are not kept."""
+
+    def __init__(self, encode: Callable[[str], bytes | None]):
         super().__init__()
-        self.encoder = encoder
+        self.encode = encode
 
     def __missing__(self, word: str) -> bytes | None:
-        ids = self[word] = self.encoder.piece(word)
+        ids = self.encode(word)
+        if len(word) <= MAX_CHARS and (word == "\n" or "\n" not in word):
+            self[word] = ids
         return ids
 
 

@@ -17,6 +17,7 @@ from cuadra.llm.tokens import TextEncoder, tokenizer_file
 TEXTS = [
     "", " ", "word", " lead", "two  spaces", "trail ", "it's John's\n\nnew line", "  x", "a  b", "naïve café, déjà-vu!",
     "<|endoftext|>", "say <|endoftext|> now", "数 字 123 456", "tab\t x", "x \ty", "'s 's 'll", "end.\nNext word", "a 'tis", "🙂 🙂",
+    "new a\ua7cb letters", "a  b élan.\nÉté\n\n\nx", "it’s 12th, 3.5%\x1c x\x85y",
 ]
 
 
@@ -42,6 +43,16 @@ def test_any_text(text):
     assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids + [0]
 
 
+def test_new_words_share_their_parts(plain):
+    encoder, calls = TextEncoder(tokenizer_file()), []
+    ids = encoder._ids
+    encoder._ids = lambda letters: calls.append(letters) or ids(letters)
+    some = [f"{a}{b}" for a in "bdfgk" for b in ("ilo", "ura")]
+    text = "all " + " ".join(f"{a}{mark}{b}" for a in some for b in some for mark in (".\n", "\n\n", "-"))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids + [0]
+    assert len(calls) < 3 * len(some)
+
+
 def _shared(cache=[]):
     if not cache:
         cache.append((TextEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())))
